@@ -1,20 +1,30 @@
-"""Model-based jobs: Shapley values of stored tree models over prepared passengers.
+"""Model-based jobs over prepared passengers and churn accounts.
 
-Each public job takes ``(spark, base)``, where ``base`` holds the tables as
-``<name>.parquet``, and returns a DataFrame.
+Shapley values of stored tree models, tree-model importances, mutual information, recursive
+elimination and the complete analysis. Each public job takes ``(spark, base)``, where
+``base`` holds the tables as ``<name>.parquet``, and returns a DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelens.operators import analysis as A
+from featurelens.operators.export import write_prepared
+from featurelens.operators.scoring import mutual_info as M
 from featurelens.operators.scoring import shap as H
-from featurelens.plans.tables import prepared_passengers
-from featurelens.session import read_table
+from featurelens.operators.scoring import trees as TR
+from featurelens.plans.tables import (CHURN_TARGET, PASSENGER_TARGET, passengers,
+                                      prepared_churn, prepared_passengers, write_profile)
+from featurelens.session import new_job_dir, read_table
 
 ROW_KEYS = ["passenger_id", "recorded_at"]
 
 
+# ---------------------------------------------------------------------------------------
+# Shapley values of stored models
+# ---------------------------------------------------------------------------------------
+
 def stored_models(spark: SparkSession, base: str) -> list[H.TreeEnsemble]:
     return H.load_tree_models(read_table(spark, base, "tree_models"),
                               read_table(spark, base, "tree_nodes"))
@@ -40,3 +50,102 @@ def shap_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def shap_waterfall(spark: SparkSession, base: str) -> DataFrame:
     return H.shap_waterfall(_shap_rows(spark, base), ROW_KEYS, 15)
+
+
+# ---------------------------------------------------------------------------------------
+# Tree models and neighbour estimators
+# ---------------------------------------------------------------------------------------
+
+def forest_importance(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_passengers(spark, base)
+    fitted = TR.fit_forest(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    return TR.forest_importance(spark, fitted)
+
+
+def boosted_importance(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_passengers(spark, base)
+    fitted = TR.fit_boosted(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    return TR.boosted_importance(spark, fitted)
+
+
+def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_passengers(spark, base)
+    fitted = TR.fit_forest(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    return TR.permutation_importance(prepared, fitted, PASSENGER_TARGET, repeats=10)
+
+
+def select_rfe(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_churn(spark, base)
+    return TR.recursive_elimination(prepared, model.features, CHURN_TARGET, TR.CLASSIFICATION,
+                                    n_features=10, step=1, n_trees=50, max_depth=6)
+
+
+def mutual_info_classification(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_passengers(spark, base)
+    return M.mutual_info_classification(prepared, model.features, PASSENGER_TARGET)
+
+
+def mutual_info_regression(spark: SparkSession, base: str) -> DataFrame:
+    model, prepared = prepared_passengers(spark, base)
+    feats = [f for f in model.features if f != "fare"]
+    return M.mutual_info_regression(prepared, feats, "fare")
+
+
+# ---------------------------------------------------------------------------------------
+# Whole analyses
+# ---------------------------------------------------------------------------------------
+
+def analyze_all(spark: SparkSession, base: str) -> DataFrame:
+    """All six methods over prepared passengers; failed methods are recorded beside."""
+    model, prepared = prepared_passengers(spark, base)
+    result = A.analyze(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION,
+                       on_error="skip")
+    out = new_job_dir(spark, "analysis")
+    spark.createDataFrame(result.failures or [], "method string, error string") \
+        .coalesce(1).write.parquet(f"{out}/failures")
+    return result.scores()
+
+
+def model_free_recommendation(spark: SparkSession, base: str) -> DataFrame:
+    """Consensus of correlation and mutual information for the churn table."""
+    model, prepared = prepared_churn(spark, base)
+    result = A.analyze(prepared, model.features, CHURN_TARGET, TR.CLASSIFICATION,
+                       methods=["correlation", "mutual_info"])
+    return A.decisions(result).select("feature", "weighted_score", "final_rank", "rank_std",
+                                      "recommended", "confidence")
+
+
+def analyze_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Load, profile, prepare, score with all six methods, combine, explain, recommend and
+    export, writing every product below one job folder; returns the explained decisions."""
+    out = new_job_dir(spark, "feature_analysis")
+    raw = passengers(spark, base)
+    write_profile(raw, f"{out}/profile")
+    model_, prepared = prepared_passengers(spark, base)
+    model_.save(spark, f"{out}/preparation")
+    result = A.analyze(prepared, model_.features, PASSENGER_TARGET, TR.CLASSIFICATION,
+                       on_error="skip")
+    decisions = A.decisions(result)
+    explained = A.explanations(result, top_n=15).select("feature", "reasons", "summary")
+    report = decisions.join(explained, "feature", "left").drop("run_id")
+    report.write.parquet(f"{out}/decisions")
+    result.scores().write.option("header", True).csv(f"{out}/scores")
+    kept = [r["feature"] for r in decisions.where("recommended").orderBy("final_rank")
+            .select("feature").collect()]
+    write_prepared(prepared, PASSENGER_TARGET, f"{out}/reduced", features=kept)
+    return spark.read.parquet(f"{out}/decisions")
+
+
+def export_reduced_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared passengers reduced to the recommended features, in recommendation order,
+    plus the target, written as CSV and read back. Recommendations come from correlation,
+    mutual information and the random forest."""
+    model_, prepared = prepared_passengers(spark, base)
+    result = A.analyze(prepared, model_.features, PASSENGER_TARGET, TR.CLASSIFICATION,
+                       methods=["correlation", "mutual_info", "random_forest"])
+    kept = [r["feature"] for r in A.decisions(result).where("recommended")
+            .orderBy("final_rank").select("feature").collect()]
+    out = new_job_dir(spark, "reduced")
+    schema = write_prepared(prepared, PASSENGER_TARGET, out, features=kept)
+    return spark.read.schema(schema).option("header", True).csv(out)
+

@@ -38,3 +38,34 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str):
     """Read table ``name`` stored as ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the executors' Python workers once per session.
+
+    Operators that run Python on executors (``mapInPandas``, ``applyInPandas``) refer to
+    functions of this package. When the package is not installed on the cluster, a zip of
+    it is added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_featurelens_shipped", False):
+        return
+    import importlib.util
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or not os.path.isdir(local_root):
+        local_root = tempfile.mkdtemp(prefix="featurelens-pkg-")
+    target = os.path.join(local_root, f"featurelens-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    if importlib.util.find_spec("featurelens") is not None:
+        sc.addPyFile(target)
+    sc._featurelens_shipped = True
