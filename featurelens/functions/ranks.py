@@ -64,6 +64,34 @@ def running_counts(df: DataFrame, key: str, order: list[str], count: str | None
             .drop("_bucket", "_w", "_off"))
 
 
+def running_sums(df: DataFrame, key: str, order: list[str], weights: list[str],
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Like :func:`running_counts` for several weight columns at once.
+
+    Adds ``_before_<w>`` for each weight column ``w``: the sum of ``w`` over rows of the
+    same ``key`` that sort strictly before (rows unique in ``(key, *order)``).
+    """
+    first = order[0]
+    cuts = F.broadcast(_range_cuts(df, key, first, buckets))
+    bucketed = (df.join(cuts, key)
+                .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(first))))
+                .drop("_cuts"))
+    totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}")
+                                                    for w in weights])
+    lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", *[
+        F.coalesce(F.sum(f"_bt_{w}").over(lower), F.lit(0)).alias(f"_off_{w}")
+        for w in weights])
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = bucketed.join(F.broadcast(offsets), [key, "_bucket"])
+    for w in weights:
+        out = out.withColumn(f"_before_{w}",
+                             F.coalesce(F.sum(w).over(inside), F.lit(0)) + F.col(f"_off_{w}"))
+    return out.drop("_bucket", *[f"_off_{w}" for w in weights])
+
+
 def exact_quantiles(values: DataFrame, key: str, value: str, probs: list[float],
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact quantiles by linear interpolation at position p·(n − 1), per key.

@@ -214,7 +214,10 @@ def describe_numeric(df: DataFrame, names: list[str] | None = None) -> DataFrame
     names = names if names is not None else numeric_columns(df)
     mom = _moments(df, names)
     q = quartiles(df, names)
-    r = lambda c: F.round(F.col(c), 2).alias(c)
+
+    def r(c: str) -> Column:
+        return F.round(F.col(c), 2).alias(c)
+
     return (mom.join(q, "column_name", "left")
             .select("column_name", F.col("n").alias("count"), r("mean"), r("std"), r("min"),
                     r("q25"), r("median"), r("q75"), r("max")))

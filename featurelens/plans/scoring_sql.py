@@ -65,6 +65,23 @@ SELECT col_a, col_b,
   END AS r
 FROM ranked GROUP BY col_a, col_b"""
 
+# Kendall tau-b by comparing every pair of rows directly (quadratic; fine for tests).
+KENDALL_MATRIX = _CHURN_LONG.replace(
+    "SELECT a.name AS col_a, b.name AS col_b, a.value AS xa, b.value AS xb",
+    "SELECT a.name AS col_a, b.name AS col_b, rid, a.value AS xa, b.value AS xb") + """,
+cmp AS (
+  SELECT p.col_a, p.col_b, count(*) AS n0,
+    sum(sign(p.xa - q.xa) * sign(p.xb - q.xb)) AS s,
+    count(*) FILTER (WHERE p.xa = q.xa) AS tx, count(*) FILTER (WHERE p.xb = q.xb) AS ty
+  FROM pairs p JOIN pairs q
+    ON p.col_a = q.col_a AND p.col_b = q.col_b AND p.rid < q.rid
+  GROUP BY p.col_a, p.col_b),
+names AS (SELECT DISTINCT col_a, col_b FROM pairs)
+SELECT n.col_a, n.col_b,
+  CASE WHEN c.n0 > 0 AND (c.n0 - c.tx) * (c.n0 - c.ty) > 0
+       THEN c.s / sqrt((c.n0 - c.tx)::DOUBLE * (c.n0 - c.ty)) END AS tau
+FROM names n LEFT JOIN cmp c USING (col_a, col_b)"""
+
 TARGET_CORRELATIONS = _CHURN_LONG + """,
 tc AS (
   SELECT a.name AS column_name,

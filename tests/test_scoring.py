@@ -76,3 +76,45 @@ def test_anova_f(spark, medium):
     for r in rows.values():
         if r["score"] is not None:
             assert 0 <= r["p_value"] <= 1
+
+
+def test_kendall_matches_pairwise_comparison(spark, medium):
+    got = scoring.kendall_matrix(spark, medium)
+    assert_matches(got, duck(medium), scoring_sql.KENDALL_MATRIX)
+
+
+def test_kendall_bands_agree(spark):
+    # Made-up values with heavy ties on both sides; many bands force cross-band counting.
+    from featurelens.operators import kendall, views
+
+    rows = [(float(i % 7), float((i * 13) % 11), float(i % 3) if i % 5 else None)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    old = kendall.ROWS_PER_BAND
+    try:
+        kendall.ROWS_PER_BAND = 20
+        banded = {(r.col_a, r.col_b): r.r for r in
+                  views.kendall_matrix(df, ["a", "b", "c"]).collect()}
+    finally:
+        kendall.ROWS_PER_BAND = old
+    single = {(r.col_a, r.col_b): r.r for r in
+              views.kendall_matrix(df, ["a", "b", "c"]).collect()}
+    pts = [(r[0], r[1], r[2]) for r in rows]
+
+    def tau(i, j):
+        v = [(p[i], p[j]) for p in pts if p[i] is not None and p[j] is not None]
+        s = tx = ty = n0 = 0
+        for u in range(len(v)):
+            for w in range(u + 1, len(v)):
+                dx, dy = v[u][0] - v[w][0], v[u][1] - v[w][1]
+                s += (dx > 0) - (dx < 0) if dy > 0 else -((dx > 0) - (dx < 0)) if dy < 0 else 0
+                tx += dx == 0
+                ty += dy == 0
+                n0 += 1
+        return s / math.sqrt((n0 - tx) * (n0 - ty))
+
+    names = ["a", "b", "c"]
+    for (a, b), value in single.items():
+        want = tau(names.index(a), names.index(b))
+        assert value == pytest.approx(want, abs=1e-12)
+        assert banded[(a, b)] == pytest.approx(want, abs=1e-12)
