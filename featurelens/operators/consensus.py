@@ -80,7 +80,8 @@ def normalize_importance(current: DataFrame) -> DataFrame:
     """Importance over the method's maximum in the run; 0 for all when that maximum is <= 0."""
     mx = F.max("importance").over(_by_method())
     return current.withColumn(
-        "normalized", F.when(mx > 0, F.col("importance") / mx).otherwise(F.lit(0.0)))
+        "normalized",
+        F.when(mx > 0, F.try_divide(F.col("importance"), mx)).otherwise(F.lit(0.0)))
 
 
 # ---------------------------------------------------------------------------------------
@@ -111,7 +112,7 @@ def method_weights(runs: DataFrame, current: DataFrame) -> DataFrame:
     weights = custom.unionByName(equal)
     total = F.sum("weight").over(Window.partitionBy("run_id"))
     return (weights.withColumn("total", total).where(F.col("total") != 0)
-            .select("run_id", "method", (F.col("weight") / F.col("total")).alias("weight")))
+            .select("run_id", "method", F.try_divide(F.col("weight"), F.col("total")).alias("weight")))
 
 
 def consensus_ranking(current: DataFrame, runs: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def _running_share(score: str = "weighted_score", order: str = "final_rank") ->
     w = Window.partitionBy("run_id").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     total = F.sum(score).over(Window.partitionBy("run_id"))
-    return F.sum(score).over(w) / total
+    return F.try_divide(F.sum(score).over(w), total)
 
 
 def recommend_features(consensus: DataFrame, runs: DataFrame) -> DataFrame:
@@ -351,7 +352,7 @@ def select_cumulative(current: DataFrame, threshold: float = SHARE_THRESHOLD) ->
           .withColumn("_total", total)
           .withColumn("cumulative_share",
                       F.when(F.col("_total") == 0, F.lit(None).cast("double"))
-                      .otherwise(running / F.col("_total"))))
+                      .otherwise(F.try_divide(running, F.col("_total")))))
     keep = F.when(F.col("_total") == 0, F.col("position") <= 5).otherwise(
         (F.col("cumulative_share") <= threshold) | (F.col("position") == 1))
     return (df.where(keep)

@@ -137,3 +137,24 @@ def test_analyze_records_failures_and_skips(spark, planted):
     assert {(r["method"], r["rank"]) for r in scores} == {
         ("correlation", 1), ("correlation", 2), ("mutual_info", 1), ("mutual_info", 2)}
     assert not math.isnan(sum(r["importance"] for r in scores))
+
+
+def test_analyze_all_covers_six_methods(spark, small):
+    rows = models.analyze_all(spark, small).collect()
+    methods = {r["method"] for r in rows}
+    assert methods == set(A.METHODS)
+    for m in methods:
+        ranks = sorted(r["rank"] for r in rows if r["method"] == m)
+        assert ranks == list(range(1, len(ranks) + 1))
+    for m in ("random_forest", "xgboost"):
+        assert sum(r["importance"] for r in rows if r["method"] == m) == pytest.approx(1.0)
+
+
+def test_model_free_recommendation(spark, small):
+    rows = models.model_free_recommendation(spark, small).collect()
+    ranks = sorted(r["final_rank"] for r in rows)
+    assert ranks == list(range(1, len(rows) + 1))
+    rec = [r for r in rows if r["recommended"]]
+    assert len(rec) >= min(5, len(rows))
+    assert all((r["confidence"] is None) == (not r["recommended"] or r["rank_std"] is None)
+               for r in rows)
