@@ -20,7 +20,7 @@ from featurelens.functions.ranks import exact_quantiles, long_values
 from featurelens.operators.profile import distinct_counts, value_counts
 
 CARDINALITY_THRESHOLD = 50
-# Vocabularies up to this size are applied as literal maps; larger ones through a join.
+# Vocabularies are applied as literal maps, so their size is capped.
 LITERAL_VOCAB_LIMIT = 10_000
 
 
@@ -88,9 +88,12 @@ class PreparedModel:
         return PreparedModel(**d)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON text file below ``path`` (any Hadoop file system)."""
+        """Write the model as one JSON text file below ``path`` (any Hadoop file system).
+
+        Fails if ``path`` already exists, so an earlier model is never replaced silently.
+        """
         spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(path)
+            .write.text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "PreparedModel":
@@ -153,7 +156,7 @@ def means(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def pruning_plan(df: DataFrame, target: str, remove_high_cardinality: bool = True,
-                 threshold: int = CARDINALITY_THRESHOLD) -> tuple[list[str], list[tuple]]:
+                 threshold: int = CARDINALITY_THRESHOLD, with_counts: bool = False):
     """Features kept by the constant and cardinality rules, and the audit rows for drops.
 
     One exact distinct-count job covers all features.
@@ -173,6 +176,8 @@ def pruning_plan(df: DataFrame, target: str, remove_high_cardinality: bool = Tru
             audit.append(("dropped_high_cardinality", f.name, n))
         else:
             kept.append(f.name)
+    if with_counts:
+        return kept, audit, counts
     return kept, audit
 
 
@@ -193,7 +198,8 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
         raise ValueError(f"unknown missing-value strategy {handle_missing!r}")
     df = K.cleaned(df)
     types = {f.name: f.dataType for f in df.schema.fields}
-    kept, audit = pruning_plan(df, target, remove_high_cardinality, cardinality_threshold)
+    kept, audit, pruning_counts = pruning_plan(df, target, remove_high_cardinality,
+                                               cardinality_threshold, with_counts=True)
     kinds = {c: K.kind_of(types[c]) for c in kept}
     strings = [c for c in kept if kinds[c] == K.CATEGORICAL]
     numeric_like = [c for c in kept if kinds[c] != K.CATEGORICAL]
@@ -228,6 +234,11 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
             complete = complete & K.col(c).isNotNull()
         kept_rows = kept_rows.where(complete)
 
+    too_wide = [c for c in strings if pruning_counts.get(c, 0) > LITERAL_VOCAB_LIMIT]
+    if too_wide:
+        raise ValueError(f"string features with more than {LITERAL_VOCAB_LIMIT} values "
+                         f"cannot be label-encoded in place: {too_wide}; keep the "
+                         "cardinality rule on or hash them first")
     filled = kept_rows.select(*[F.coalesce(K.col(c), F.lit(string_fills.get(c))).alias(c)
                                 for c in strings])
     vocabularies = {c: [] for c in strings}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,13 +34,34 @@ def missing_counts(stream: DataFrame) -> DataFrame:
 
 def publish_missing_profile(stream: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True):
-    """After every micro-batch, replace the published profile at ``out`` with the totals."""
+    """After every micro-batch, publish the running totals as a new epoch below ``out``.
+
+    Each batch writes ``out/epoch=<batch>-<tag>``; nothing is overwritten. A batch replayed
+    after a restart writes the same totals again under a new tag.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select("column_name", "missing_count",
                       (100.0 * F.col("missing_count") / F.col("rows")).alias("missing_pct"))
-         .coalesce(1).write.mode("overwrite").parquet(out))
+         .coalesce(1).write.parquet(f"{out}/epoch={batch_id:010d}-{uuid.uuid4().hex[:8]}"))
 
     writer = (missing_counts(stream).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def latest_profile(spark: SparkSession, out: str) -> DataFrame:
+    """The most recently published, fully written profile below ``out``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(conf)
+    epochs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            epochs.append(name)
+    if not epochs:
+        raise ValueError(f"no profile published below {out}")
+    return spark.read.parquet(f"{out}/{max(epochs)}")

@@ -118,8 +118,8 @@ def test_stream_survives_restarts(spark, upload_df):
         # Each run stops when the files present so far are done, like a stop and restart.
         stream = spark.readStream.schema(I.UPLOAD_SCHEMA).option(
             "recursiveFileLookup", "true").parquet(land)
-        I.ingest_uploads(stream, out, ckpt).awaitTermination()
-    got = sorted(map(tuple, U.loaded_rows(I.ingested(spark, out)).collect()))
+        I.ingest_uploads(stream, f"{out}/parsed", ckpt).awaitTermination()
+    got = sorted(map(tuple, U.loaded_rows(I.ingested(spark, f"{out}/parsed")).collect()))
     want = sorted(map(tuple, U.loaded_rows(U.parse_uploads(upload_df)).collect()))
     assert got == want
 
@@ -137,7 +137,7 @@ def test_streaming_missing_profile_matches_batch(spark, data_root):
             .parquet(land)
         SP.publish_missing_profile(stream, f"{out}/profile", f"{out}/_ckpt").awaitTermination()
     got = {r["column_name"]: (r["missing_count"], r["missing_pct"])
-           for r in spark.read.parquet(f"{out}/profile").collect()}
+           for r in SP.latest_profile(spark, f"{out}/profile").collect()}
     from featurelens.operators.profile import missing_profile
     want = {r["column_name"]: (r["missing_count"], r["missing_pct"])
             for r in missing_profile(rows).collect()}
