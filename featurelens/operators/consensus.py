@@ -440,3 +440,19 @@ def method_summary(ranked: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("feature_count"),
         F.min_by("feature", "rank").alias("top_feature"),
         F.max("importance").alias("max_importance"))
+
+
+def feature_stability(decisions: DataFrame, runs: DataFrame) -> DataFrame:
+    """How consistently each feature ranks across all analysed runs of the same dataset.
+
+    Per (dataset, feature): the runs that scored it, the mean, spread (sample std), best and
+    worst final rank, and the share of those runs that recommended it.
+    """
+    joined = decisions.join(runs.select("run_id", "dataset"), "run_id")
+    return joined.groupBy("dataset", "feature").agg(
+        F.count(F.lit(1)).cast("int").alias("n_runs"),
+        F.avg("final_rank").alias("mean_rank"),
+        F.stddev_samp("final_rank").alias("rank_std"),
+        F.min("final_rank").alias("best_rank"),
+        F.max("final_rank").alias("worst_rank"),
+        F.avg(F.col("recommended").cast("double")).alias("recommended_share"))

@@ -137,6 +137,11 @@ def method_summary(spark: SparkSession, base: str) -> DataFrame:
     return C.method_summary(C.rank_features(current))
 
 
+def feature_stability(spark: SparkSession, base: str) -> DataFrame:
+    runs, current = _inputs(spark, base)
+    return C.feature_stability(C.feature_decisions(current, runs), runs)
+
+
 # ---------------------------------------------------------------------------------------
 # Batch consensus with resume
 # ---------------------------------------------------------------------------------------

@@ -217,3 +217,11 @@ SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY final_rank)
   CASE confidence WHEN 'high' THEN 'High Confidence' WHEN 'medium' THEN 'Medium Confidence'
        ELSE 'Low Confidence' END AS category
 FROM tiers"""
+
+FEATURE_STABILITY = _BASE + """
+SELECT r.dataset, c.feature, CAST(count(*) AS INTEGER) AS n_runs,
+  avg(c.final_rank) AS mean_rank, stddev_samp(c.final_rank) AS rank_std,
+  min(c.final_rank) AS best_rank, max(c.final_rank) AS worst_rank,
+  avg(CASE WHEN x.recommended THEN 1.0 ELSE 0.0 END) AS recommended_share
+FROM consensus c JOIN rec x USING (run_id, feature) JOIN analysis_runs r USING (run_id)
+GROUP BY r.dataset, c.feature"""

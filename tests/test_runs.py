@@ -28,6 +28,7 @@ CASES = [
     ("batch_consensus_runs", runs_sql.BATCH_CONSENSUS_RUNS),
     ("export_importance", runs_sql.EXPORT_IMPORTANCE),
     ("export_feature_list", runs_sql.EXPORT_FEATURE_LIST),
+    ("feature_stability", runs_sql.FEATURE_STABILITY),
 ]
 
 
