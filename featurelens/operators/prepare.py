@@ -38,6 +38,8 @@ class PreparedModel:
     target_classes: list[str] | None          # sorted classes of a string target
     strategy: str = "median"
     audit: list[tuple] = field(default_factory=list)
+    scaling: str | None = None                # None, "standard" or "minmax"
+    scales: dict[str, list[float]] = field(default_factory=dict)   # (shift, divisor)
 
     # -- applying -------------------------------------------------------------------------
 
@@ -51,15 +53,25 @@ class PreparedModel:
                 vocab = self.vocabularies[c]
                 mapping = F.create_map(*[x for i, v in enumerate(vocab)
                                          for x in (F.lit(v), F.lit(i))])
-                out.append(F.element_at(mapping, filled).cast("int").alias(c))
+                value = F.element_at(mapping, filled).cast("int")
+                out.append(self._scaled(c, value).alias(c))
             else:
                 x = K.as_double(c, types[c])
                 fill = self.numeric_fills.get(c)
                 if fill is not None:
                     x = F.coalesce(x, F.lit(float(fill)))
-                out.append(x.alias(c))
+                out.append(self._scaled(c, x).alias(c))
         return out
 
+    def _scaled(self, name: str, value: Column) -> Column:
+        """Apply the fitted scaling of one column; constant columns become 0."""
+        if name not in self.scales:
+            return value
+        shift, divisor = self.scales[name]
+        if not divisor:
+            return F.lit(0.0)
+        return (value - F.lit(shift)) / F.lit(divisor)
+
     def target_column(self, df: DataFrame) -> Column:
         t = K.col(self.target)
         if self.target_classes is not None:
@@ -183,15 +195,21 @@ def pruning_plan(df: DataFrame, target: str, remove_high_cardinality: bool = Tru
 
 def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
                     remove_high_cardinality: bool = True,
-                    cardinality_threshold: int = CARDINALITY_THRESHOLD) -> PreparedModel:
+                    cardinality_threshold: int = CARDINALITY_THRESHOLD,
+                    scale: str | None = None) -> PreparedModel:
     """Fit the default preparation of a table for scoring against ``target``.
 
     In order: drop features with at most one distinct non-null value; drop string features
     with more than ``cardinality_threshold`` values; fit fill values on all rows (interpolated
     median for ``auto``/``median``, mean for ``mean``, most frequent value for strings);
     drop rows whose target is null; fit each string feature's sorted vocabulary on the
-    remaining, filled rows. Timestamps become UTC epoch seconds and booleans 0/1.
+    remaining, filled rows. Timestamps become UTC epoch seconds and booleans 0/1. With
+    ``scale="standard"`` every feature, codes included, is then centred and divided by its
+    population standard deviation; with ``scale="minmax"`` mapped to [0, 1]; both are fitted
+    on the prepared rows, and constant columns become 0.
     """
+    if scale not in (None, "standard", "minmax"):
+        raise ValueError(f"unknown scaling {scale!r}")
     if target not in df.columns:
         raise ValueError(f"target column {target!r} is not in the table")
     if handle_missing not in ("auto", "median", "mean", "mode", "drop"):
@@ -268,6 +286,17 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
                           strategy=handle_missing, audit=audit)
     rows_after = kept_rows.count() if handle_missing == "drop" else n_rows - rows["dropped"]
     model.audit += [("rows_after", None, rows_after), ("columns_after", None, len(kept) + 1)]
+    if scale is not None and kept:
+        prepared = model.transform(df, keep_target=False)
+        if scale == "standard":
+            params = standard_scaling(prepared, kept).collect()
+            model.scales = {r["column_name"]: [r["mean"], r["std"]] for r in params}
+        else:
+            params = minmax_scaling(prepared, kept).collect()
+            model.scales = {r["column_name"]: [r["min"], r["max"] - r["min"]] for r in params}
+        model.scaling = scale
+        for c in kept:
+            model.audit.append(("scaled", c, None))
     return model
 
 

@@ -44,13 +44,13 @@ def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the executors' Python workers once per session.
 
     Operators that run Python on executors (``mapInPandas``, ``applyInPandas``) refer to
-    functions of this package. When the package is not installed on the cluster, a zip of
-    it is added with ``addPyFile``, which Spark distributes to every executor.
+    functions of this package, so a zip of it is added with ``addPyFile``, which Spark
+    distributes to every executor (the driver cannot tell what the executors have
+    installed). The zip is written below the shared folder when that is a local path.
     """
     sc = spark.sparkContext
     if getattr(sc, "_featurelens_shipped", False):
         return
-    import importlib.util
     import os
     import zipfile
 
@@ -66,6 +66,5 @@ def ensure_importable(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    if importlib.util.find_spec("featurelens") is not None:
-        sc.addPyFile(target)
+    sc.addPyFile(target)
     sc._featurelens_shipped = True

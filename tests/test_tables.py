@@ -51,3 +51,24 @@ def test_matches_reference_sql(spark, medium, name, sql):
 def test_odd_tables(spark, data_root, name, sql):
     odd = f"{data_root}/odd"
     assert_matches(getattr(tables, name)(spark, odd), duck(odd), sql)
+
+
+def test_preparation_with_scaling_round_trips(spark, medium, tmp_path):
+    from featurelens.operators import prepare as P
+    from featurelens.plans.tables import passengers
+
+    df = passengers(spark, medium)
+    for scale in ("standard", "minmax"):
+        model = P.fit_preparation(df, "survived", scale=scale)
+        out = model.transform(df)
+        stats = out.selectExpr("avg(age) m", "stddev_pop(age) s", "min(fare) lo",
+                               "max(fare) hi").first()
+        if scale == "standard":
+            assert abs(stats["m"]) < 1e-9 and abs(stats["s"] - 1) < 1e-9
+        else:
+            assert abs(stats["lo"]) < 1e-12 and abs(stats["hi"] - 1) < 1e-12
+        path = str(tmp_path / f"model-{scale}")
+        model.save(spark, path)
+        again = P.PreparedModel.load(spark, path)
+        assert again == model
+        assert again.transform(df).exceptAll(out).count() == 0
