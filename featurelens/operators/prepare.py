@@ -242,9 +242,7 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
 
     target_kind = K.kind_of(types[target])
     has_target = K.col(target).isNotNull()
-    rows = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~has_target).alias("dropped"),
-                  *[F.count_if(K.col(c).isNull()).alias(f"z{i}")
-                    for i, c in enumerate(kept)]).first()
+    rows = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~has_target).alias("dropped")).first()
     kept_rows = df.where(has_target)
     if handle_missing == "drop":
         complete = F.lit(True)

@@ -72,3 +72,44 @@ def test_preparation_with_scaling_round_trips(spark, medium, tmp_path):
         again = P.PreparedModel.load(spark, path)
         assert again == model
         assert again.transform(df).exceptAll(out).count() == 0
+
+
+def test_apply_fitted_scalings(spark, medium):
+    from featurelens.operators import prepare as P
+
+    model, prepared = tables.prepared_passengers(spark, medium)
+    feats = list(model.features)
+    std = {r["column_name"]: (r["mean"], r["std"])
+           for r in P.standard_scaling(prepared, feats).collect()}
+    scaled = P.apply_standard(prepared, std)
+    row = scaled.selectExpr("avg(fare) m", "stddev_pop(fare) s", "avg(survived) y").first()
+    assert abs(row["m"]) < 1e-9 and abs(row["s"] - 1) < 1e-9
+    assert row["y"] == prepared.selectExpr("avg(survived)").first()[0]
+    mm = {r["column_name"]: (r["min"], r["max"])
+          for r in P.minmax_scaling(prepared, feats).collect()}
+    bounds = P.apply_minmax(prepared, mm).selectExpr("min(age) lo", "max(age) hi").first()
+    assert bounds["lo"] == 0 and abs(bounds["hi"] - 1) < 1e-12
+
+
+def test_approximate_profiles_within_bounds(spark, medium):
+    exact = {r["column_name"]: r["distinct_count"]
+             for r in tables.distinct_counts(spark, medium).collect()}
+    for r in tables.approx_distinct_counts(spark, medium).collect():
+        want, got = exact[r["column_name"]], r["approx_distinct"]
+        if want <= 100:
+            assert abs(got - want) <= 2
+        else:
+            assert abs(got - want) <= 0.05 * want
+    con = duck(medium)
+    for r in tables.approx_numeric_quantiles(spark, medium).collect():
+        c = r["column_name"]
+        n = con.execute(f"SELECT count({c}) FROM passengers WHERE NOT isnan({c}::DOUBLE)"
+                        ).fetchall()[0][0]
+        for p, got in ((0.25, r["q25"]), (0.5, r["median"]), (0.75, r["q75"])):
+            below, at = con.execute(
+                f"SELECT count(*) FILTER (WHERE {c} < {got}), count(*) FILTER (WHERE {c} = {got})"
+                f" FROM passengers WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE)"
+            ).fetchall()[0]
+            assert at > 0
+            # Some position of the returned value is within 1% of n of the exact rank.
+            assert below - 0.01 * n <= p * n <= below + at + 0.01 * n
