@@ -28,8 +28,9 @@ def _range_cuts(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
         rows = [(r[0], []) for r in df.select(key).distinct().collect()]
     else:
         probs = [i / buckets for i in range(1, buckets)]
+        # The cuts only balance work, so a sketch a few times finer than the ranges does.
         rows = [(r[0], list(r[1] or [])) for r in
-                df.groupBy(key).agg(F.percentile_approx(value, probs, 1000).alias("c"))
+                df.groupBy(key).agg(F.percentile_approx(value, probs, 4 * buckets).alias("c"))
                 .collect()]
     schema = T.StructType([T.StructField(key, key_type),
                            T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
