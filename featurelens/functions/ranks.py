@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelens.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 
 
@@ -101,7 +103,10 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: list[float],
     value repeated a billion times is one row. Returns ``(key, q0, q1, ...)``, one column
     per probability, as doubles.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Written once to the shared checkpoint folder: the cuts, the running sums and the
+    # totals all read it, so the source table is scanned and aggregated only once.
+    ensure_checkpoint_dir(values.sparkSession)
+    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt")).checkpoint()
     ranked = running_counts(counts, key, [value], "_cnt", buckets)
     n = counts.groupBy(key).agg(F.sum("_cnt").alias("_n"))
     targets = []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featurelens.functions import columns as K
 from featurelens.functions.ranks import long_values, running_counts
 from featurelens.functions.stats import f_upper_tail, pearson_p_value
+from featurelens.session import ensure_checkpoint_dir
 
 
 def rank_by_importance(scores: DataFrame) -> DataFrame:
@@ -72,7 +73,9 @@ def mid_ranks(long: DataFrame, key: str, value: str) -> DataFrame:
     Tied values share the mean of the positions they occupy. Exact, and computed on value
     counts through range-cut running sums, so no task holds a whole column.
     """
-    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt"))
+    ensure_checkpoint_dir(long.sparkSession)
+    # Checkpointed so that the range cuts and the running sums share one scan of the source.
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
     ranked = running_counts(counts, key, [value], "cnt")
     return ranked.select(key, value, "cnt",
                          (F.col("_before") + (F.col("cnt") + 1) / 2.0).alias("avg_rank"))
