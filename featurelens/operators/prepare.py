@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from featurelens.functions import columns as K
 from featurelens.functions.ranks import exact_quantiles, long_values
 from featurelens.operators.profile import distinct_counts, value_counts
+from featurelens.session import ensure_checkpoint_dir
 
 CARDINALITY_THRESHOLD = 50
 # Vocabularies are applied as literal maps, so their size is capped.
@@ -144,8 +145,11 @@ def _null_counts(df: DataFrame, names: list[str]) -> DataFrame:
     return row.select(cells.alias("_c")).select("_c.*")
 
 
-def medians(df: DataFrame, names: list[str]) -> DataFrame:
-    """``(column_name, fill_value, filled_count)``: exact interpolated median of non-nulls."""
+def medians(df: DataFrame, names: list[str], with_nulls: bool = True) -> DataFrame:
+    """``(column_name, fill_value, filled_count)``: exact interpolated median of non-nulls.
+
+    ``with_nulls=False`` leaves out ``filled_count`` and the scan that counts nulls.
+    """
     if not names:
         return df.sparkSession.createDataFrame(
             [], "column_name string, fill_value double, filled_count bigint")
@@ -153,6 +157,8 @@ def medians(df: DataFrame, names: list[str]) -> DataFrame:
     vals = long_values(df, names, [K.as_double(c, types[c]) for c in names])
     med = exact_quantiles(vals, "column_name", "v", [0.5]).select(
         "column_name", F.col("q0").alias("fill_value"))
+    if not with_nulls:
+        return med
     return med.join(_null_counts(df, names), "column_name")
 
 
@@ -168,18 +174,20 @@ def means(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def pruning_plan(df: DataFrame, target: str, remove_high_cardinality: bool = True,
-                 threshold: int = CARDINALITY_THRESHOLD, with_counts: bool = False):
+                 threshold: int = CARDINALITY_THRESHOLD, with_counts: bool = False,
+                 counts: dict[str, int] | None = None):
     """Features kept by the constant and cardinality rules, and the audit rows for drops.
 
     One exact distinct-count job covers all features.
     """
     feats = [f for f in df.schema.fields if f.name != target]
-    counts = {r["column_name"]: r["distinct_count"] for r in
-              distinct_counts(df, [f.name for f in feats]).collect()}
+    if counts is None:
+        counts = {r["column_name"]: r["distinct_count"] for r in
+                  distinct_counts(df, [f.name for f in feats]).collect()}
     kept, audit = [], []
     for f in feats:
         kind = K.kind_of(f.dataType)
-        n = counts[f.name]
+        n = counts.get(f.name, 0)
         if kind == K.OTHER:
             audit.append(("dropped_unsupported_type", f.name, n))
         elif n <= 1:
@@ -216,18 +224,31 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
         raise ValueError(f"unknown missing-value strategy {handle_missing!r}")
     df = K.cleaned(df)
     types = {f.name: f.dataType for f in df.schema.fields}
+    target_kind = K.kind_of(types[target])
+    has_target = K.col(target).isNotNull()
+    rows = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~has_target).alias("dropped")).first()
+    # One scan gives every feature's value counts, written once to the shared checkpoint
+    # folder; distinct counts, string modes and null counts all derive from it.
+    ensure_checkpoint_dir(df.sparkSession)
+    feature_names = [f.name for f in df.schema.fields if f.name != target]
+    vc = value_counts(df, feature_names).checkpoint()
+    per_column = {r["column_name"]: (r["d"], r["s"]) for r in
+                  vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"),
+                                                F.sum("count").alias("s")).collect()}
+    counts = {c: per_column.get(c, (0, 0))[0] for c in feature_names}
     kept, audit, pruning_counts = pruning_plan(df, target, remove_high_cardinality,
-                                               cardinality_threshold, with_counts=True)
+                                               cardinality_threshold, with_counts=True,
+                                               counts=counts)
     kinds = {c: K.kind_of(types[c]) for c in kept}
     strings = [c for c in kept if kinds[c] == K.CATEGORICAL]
     numeric_like = [c for c in kept if kinds[c] != K.CATEGORICAL]
+    null_counts = {c: rows["n"] - per_column.get(c, (0, 0))[1] for c in kept}
 
     numeric_fills: dict[str, float] = {}
     string_fills: dict[str, str] = {}
-    null_counts = {}
     if handle_missing != "drop":
         if handle_missing in ("auto", "median"):
-            fitted = medians(df, numeric_like)
+            fitted = medians(df, numeric_like, with_nulls=False)
         elif handle_missing == "mean":
             fitted = means(df, numeric_like)
         else:
@@ -235,14 +256,13 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
                                        for c in numeric_like]), numeric_like)
         for r in fitted.collect():
             numeric_fills[r["column_name"]] = float(r["fill_value"])
-            null_counts[r["column_name"]] = r["filled_count"]
-        for r in modes(df, strings).collect():
-            string_fills[r["column_name"]] = r["fill_value"]
-            null_counts[r["column_name"]] = r["filled_count"]
-
-    target_kind = K.kind_of(types[target])
-    has_target = K.col(target).isNotNull()
-    rows = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~has_target).alias("dropped")).first()
+        if strings:
+            order = Window.partitionBy("column_name").orderBy(F.col("count").desc(),
+                                                              F.col("value").asc())
+            top = (vc.where(F.col("column_name").isin(strings))
+                   .withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1))
+            for r in top.select("column_name", "value").collect():
+                string_fills[r["column_name"]] = r["value"]
     kept_rows = df.where(has_target)
     if handle_missing == "drop":
         complete = F.lit(True)
