@@ -158,8 +158,13 @@ def rank_agreement(current: DataFrame, runs: DataFrame,
     agg = long.groupBy("run_id", "feature").agg(
         *[F.max(F.when(F.col("method") == m, F.col("rank"))).alias(f"{m}_rank")
           for m in METHODS],
-        F.avg("rank").alias("avg_rank"),
-        F.stddev_samp("rank").alias("rank_std"))
+        F.count("rank").alias("_n"), F.sum(F.col("rank").cast("long")).alias("_s"),
+        F.sum(F.col("rank").cast("long") * F.col("rank")).alias("_ss"))
+    # Ranks are integers, so the spread comes from exact integer sums: a sample standard
+    # deviation of exactly 3 or 6 is exactly that, whatever the aggregation order.
+    n, s_, ss = F.col("_n"), F.col("_s"), F.col("_ss")
+    agg = agg.withColumn("avg_rank", s_ / n).withColumn(
+        "rank_std", F.when(n > 1, F.sqrt((n * ss - s_ * s_).cast("double") / (n * (n - 1)))))
     return (consensus.join(agg, ["run_id", "feature"])
             .select("run_id", "feature", "weighted_score", "final_rank",
                     *[F.col(f"{m}_rank").cast("int").alias(f"{m}_rank") for m in METHODS],

@@ -66,7 +66,10 @@ agreement AS (
     max(CASE WHEN r.method = 'xgboost' THEN r.rank END) AS xgboost_rank,
     max(CASE WHEN r.method = 'permutation' THEN r.rank END) AS permutation_rank,
     max(CASE WHEN r.method = 'shap' THEN r.rank END) AS shap_rank,
-    avg(r.rank) AS avg_rank, stddev_samp(r.rank) AS rank_std
+    sum(r.rank)::BIGINT / count(r.rank) AS avg_rank,
+    CASE WHEN count(r.rank) > 1 THEN sqrt(
+      (count(r.rank) * sum(r.rank::BIGINT * r.rank) - sum(r.rank::BIGINT) ^ 2)::DOUBLE
+      / (count(r.rank) * (count(r.rank) - 1))) END AS rank_std
   FROM consensus c JOIN (
     SELECT run_id, feature, method, rank FROM wranks
     UNION ALL SELECT run_id, feature, 'final', final_rank FROM consensus) r
