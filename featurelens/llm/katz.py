@@ -220,7 +220,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
         # What each first word has given away so far, each pair counted in one chunk only.
         own = seen < 0
-        given = [np.bincount(c.first[own], v[own], len(c.vocabulary)) for v in (after, share[c.second])]
+        given = [np.bincount(c.first[own], v[own], len(c.vocabulary)).astype(float) for v in (after, share[c.second])]
         gives = np.flatnonzero(given[0])
         weights = pa.StructArray.from_arrays([pa.array(c.vocabulary.view(np.int64)[gives]), *(pa.array(g[gives]) for g in given)], ["word", "higher", "lower"])
         # Unseen pairs, for which the first word's weight is still missing.

@@ -2,7 +2,7 @@
 
 Each vector is cut into two halves, and each half is assigned to the nearest of ``CENTRES``
 centres of its own codebook. A cell is a pair of centres. A query goes through the cells in the
-order of summed distance, taken from a heap, until they hold ``VISITED`` of all vectors, and the
+order of summed distance, taken from a heap, until they hold ``VISITED`` of all vectors (but ``AT_LEAST`` so many), and the
 vectors found are reranked by their exact cosine.
 
 Equal vectors are one entry with the smallest ids that a result can need, so a vector that
@@ -29,8 +29,8 @@ from pyspark.sql.window import Window
 from featurelens.session import ensure_importable, new_job_dir
 
 CENTRES, SAMPLE, ROUNDS = 24, 10_000, 12
-#: Share of all vectors that a query is compared with.
-VISITED = 0.55
+#: Share of all vectors that a query is compared with, and how many at least.
+VISITED, AT_LEAST = 0.55, 1000
 BLOCK = 4096
 
 
@@ -125,7 +125,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, visited: float = VI
             if len(rows):
                 points = unit(_matrix(rows["embedding"]))
                 first, second = distances(points[:, :half], books[0]), distances(points[:, half:], books[1])
-                cells = [list(nearest_cells(a, b, sizes, visited * sizes.sum())) for a, b in zip(first, second)]
+                cells = [list(nearest_cells(a, b, sizes, max(AT_LEAST, visited * sizes.sum()))) for a, b in zip(first, second)]
                 yield rows.assign(cells=cells)
 
     asked = asking.mapInPandas(visit, "embedding array<double>, asker long, cells array<int>")
