@@ -83,9 +83,15 @@ class PreparedModel:
         return K.clean(self.target, types[self.target]).alias(self.target)
 
     def transform(self, df: DataFrame, keep_target: bool = True) -> DataFrame:
-        """Prepared rows: rows with a target only, features in table order, then the target."""
+        """Prepared rows: rows with a target only, features in table order, then the target.
+
+        With the strategy ``drop`` rows that lack any feature are left out as well.
+        """
         types = {f.name: f.dataType for f in df.schema.fields}
         present = K.clean(self.target, types[self.target]).isNotNull()
+        if self.strategy == "drop":
+            for c in self.features:
+                present = present & K.clean(c, types[c]).isNotNull()
         cols = self.feature_columns(df) + ([self.target_column(df)] if keep_target else [])
         return df.where(present).select(*cols)
 

@@ -95,13 +95,18 @@ def mutual_info_regression(spark: SparkSession, base: str) -> DataFrame:
 # Whole analyses
 # ---------------------------------------------------------------------------------------
 
-def analyze_all(spark: SparkSession, base: str) -> DataFrame:
-    """All six methods over prepared passengers; failed methods are recorded beside."""
+def analyze_all(spark: SparkSession, base: str, on_error: str = "raise") -> DataFrame:
+    """All six methods over prepared passengers.
+
+    A failing method ends the job unless ``on_error`` is ``skip``. Failed methods and ignored
+    names are written beside the scores.
+    """
     model, prepared = prepared_passengers(spark, base)
     result = A.analyze(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION,
-                       on_error="skip")
+                       on_error=on_error)
     out = new_job_dir(spark, "analysis")
-    spark.createDataFrame(result.failures or [], "method string, error string") \
+    spark.createDataFrame(result.failures + [(m, "unknown method") for m in result.skipped],
+                          "method string, error string") \
         .coalesce(1).write.parquet(f"{out}/failures")
     return result.scores()
 

@@ -12,13 +12,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, saved models and job outputs go below it so that every executor can reach
-    them. When the setting is absent (a local test session), a private folder is created and
-    registered as the checkpoint directory.
+    them. When the setting is absent in a local session, a private folder is created and
+    registered as the checkpoint directory; on a cluster that is an error, since executors do
+    not see the driver's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="featurelens-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -40,6 +43,14 @@ def read_table(spark: SparkSession, base: str, name: str):
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(base: str, name: str) -> str:
+    """Where a stream reads table ``name``, be it one file or a folder of part files.
+
+    The braces make it a pattern with one match; a plain path must be a folder.
+    """
+    return f"{base.rstrip('/')}/{{{name}}}.parquet"
+
+
 def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the executors' Python workers once per session.
 

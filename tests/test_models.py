@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featurelens.operators import analysis as A
 from featurelens.operators.scoring import mutual_info as M
@@ -158,3 +159,11 @@ def test_model_free_recommendation(spark, small):
     assert len(rec) >= min(5, len(rows))
     assert all((r["confidence"] is None) == (not r["recommended"] or r["rank_std"] is None)
                for r in rows)
+
+
+def test_mutual_info_with_very_many_equal_values(spark):
+    """A rare flag that says nothing about the target scores near zero on a large table."""
+    df = spark.range(400_000).select((F.xxhash64("id", F.lit(1)) % 50 == 0).cast("int").alias("rare"),
+                                     (F.xxhash64("id", F.lit(2)) % 5 < 2).cast("int").alias("y"))
+    score = M.mutual_info_classification(df, ["rare"], "y").first()["mi_score"]
+    assert 0 <= score < 0.005

@@ -14,6 +14,7 @@ import zipfile
 
 import pytest
 
+from featurelens.plans import tables
 from featurelens.plans import uploads as jobs
 from featurelens.sources import uploads as U
 from featurelens.streaming import ingest as I
@@ -154,3 +155,30 @@ def test_jobs_on_generated_uploads(spark, medium):
     book_rows = jobs.read_workbook_uploads(spark, medium).count()
     assert loaded.count() == csv_rows + json_rows + book_rows
     assert jobs.stream_upload_ingest(spark, medium).count() == loaded.count()
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
+    for table in ("upload_files", "passengers"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    streamed = jobs.stream_upload_ingest(spark, str(tmp_path))
+    assert streamed.count() > 0
+    assert streamed.exceptAll(jobs.load_uploaded_files(spark, small)).count() == 0
+    profile = jobs.streaming_missing_profile(spark, str(tmp_path))
+    assert profile.exceptAll(tables.missing_profile(spark, small)).count() == 0
+
+
+def test_unreadable_values_reject_the_file_only(spark):
+    """Uploads made up to be broken in different ways."""
+    row = ["1", "0", "3", "Roe", "male", "22", "1", "0", "A", "7.25", "", "S"]
+    with_value = lambda at, value: (HEADER + "\n" + ",".join(row[:at] + [value] + row[at + 1:])).encode()
+    header = HEADER.split(",")
+    good = [1, 0, 3, "Roe", "male", 22, 1, 0, "A", 7.25, None, "S"]
+
+    files = {"big.csv": with_value(0, "9" * 30), "underscore.csv": with_value(9, "1_000"),
+             "big.json": json.dumps([{"passenger_id": 10**30}]).encode(),
+             "text.xlsx": _xlsx([header, ["x", *good[1:]]]), "deep.json": b"[" * 100_000,
+             "good.xlsx": _xlsx([header, good]), "long.csv": with_value(3, "n" * 200_000)}
+    frame = spark.createDataFrame([(i, n, None, len(c), bytearray(c)) for i, (n, c) in enumerate(files.items())],
+                                  I.UPLOAD_SCHEMA)
+    parsed = U.parse_uploads(frame).where("kind = 'file'").join(frame, "file_id").collect()
+    assert {r["file_name"]: r["ok"] for r in parsed} == {n: n in ("good.xlsx", "long.csv") for n in files}
