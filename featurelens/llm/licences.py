@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from featurelens.llm.texts import map_texts
@@ -97,6 +98,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def look(texts: list[bytes]) -> dict:
         ids = [sentence_ids(t.decode()) if TRIGGERS.search(t) else [] for t in texts]
-        return {"sentences": ids, "licences": [list(dict.fromkeys(match_rules(x))) for x in ids]}
+        found = [list(dict.fromkeys(match_rules(x))) for x in ids]
+        names = pa.list_(pa.string())  # also where no text has any
+        return {"sentences": pa.array(ids, names), "licences": pa.array(found, names)}
 
     return map_texts(docs, look, "sentences array<string>, licences array<string>")

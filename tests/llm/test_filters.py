@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from featurelens.llm import licences, quality_gam, quality_rules, url_filter
 from featurelens.llm.url_filter import Rule
@@ -109,3 +110,8 @@ def test_licence_sentences_and_rules(spark, odd, nothing):
 def test_every_known_licence_sentence_has_a_trigger():
     for forms in licences.SENTENCES.values():
         assert all(licences.TRIGGERS.search(s.encode()) for s in forms)
+
+
+def test_licences_in_some_slices_of_a_large_partition_only(spark):
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 600, "Released under the MIT License.").otherwise("words").alias("text"))
+    assert [r.doc_id for r in licences.scan(docs.coalesce(1)).where("size(licences) > 0").collect()] == [600]
