@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from featurelens.functions import columns as K
 from featurelens.functions.ranks import exact_quantiles, long_values
 from featurelens.operators.profile import distinct_counts, value_counts
-from featurelens.session import ensure_checkpoint_dir
+from featurelens.session import ensure_checkpoint_dir, new_job_dir
 
 CARDINALITY_THRESHOLD = 50
-# Vocabularies are applied as literal maps, so their size is capped.
+# Vocabularies up to this size are applied as literal maps, longer ones by a join.
 LITERAL_VOCAB_LIMIT = 10_000
 
 
@@ -41,27 +41,42 @@ class PreparedModel:
     audit: list[tuple] = field(default_factory=list)
     scaling: str | None = None                # None, "standard" or "minmax"
     scales: dict[str, list[float]] = field(default_factory=dict)   # (shift, divisor)
+    encode: bool = True                       # whether strings become codes
+    # Folders of (value, code) for string features with long vocabularies.
+    vocabulary_tables: dict[str, str] = field(default_factory=dict)
 
     # -- applying -------------------------------------------------------------------------
 
+    def _filled_string(self, name: str) -> Column:
+        return F.coalesce(K.col(name), F.lit(self.string_fills.get(name)))
+
+    def _code(self, name: str) -> Column:
+        """Code of a string feature, null for values outside its vocabulary."""
+        if name in self.vocabulary_tables:
+            return K.col(f"__code_{name}")
+        codes = F.create_map(*[x for i, v in enumerate(self.vocabularies[name])
+                               for x in (F.lit(v), F.lit(i))])
+        return F.element_at(codes, self._filled_string(name)).cast("int")
+
+    def _with_long_vocabularies(self, df: DataFrame) -> DataFrame:
+        for c, path in self.vocabulary_tables.items():
+            words = df.sparkSession.read.parquet(path).select(
+                F.col("value").alias(f"__value_{c}"), F.col("code").alias(f"__code_{c}"))
+            df = df.join(words, self._filled_string(c) == K.col(f"__value_{c}"), "left")
+        return df
+
     def feature_columns(self, df: DataFrame) -> list[Column]:
         types = {f.name: f.dataType for f in df.schema.fields}
         out = []
         for c in self.features:
-            kind = self.kinds[c]
-            if kind == K.CATEGORICAL:
-                filled = F.coalesce(K.col(c), F.lit(self.string_fills.get(c)))
-                vocab = self.vocabularies[c]
-                mapping = F.create_map(*[x for i, v in enumerate(vocab)
-                                         for x in (F.lit(v), F.lit(i))])
-                value = F.element_at(mapping, filled).cast("int")
-                out.append(self._scaled(c, value).alias(c))
+            if self.kinds[c] == K.CATEGORICAL:
+                x = self._code(c) if self.encode else self._filled_string(c)
             else:
                 x = K.as_double(c, types[c])
                 fill = self.numeric_fills.get(c)
                 if fill is not None:
                     x = F.coalesce(x, F.lit(float(fill)))
-                out.append(self._scaled(c, x).alias(c))
+            out.append(self._scaled(c, x).alias(c))
         return out
 
     def _scaled(self, name: str, value: Column) -> Column:
@@ -82,18 +97,31 @@ class PreparedModel:
         types = {f.name: f.dataType for f in df.schema.fields}
         return K.clean(self.target, types[self.target]).alias(self.target)
 
-    def transform(self, df: DataFrame, keep_target: bool = True) -> DataFrame:
-        """Prepared rows: rows with a target only, features in table order, then the target.
+    def transform(self, df: DataFrame, keep_target: bool = True,
+                  keep_unlabelled: bool = False) -> DataFrame:
+        """Prepared rows: features in table order, then the target.
 
-        With the strategy ``drop`` rows that lack any feature are left out as well.
+        Rows without a target are left out unless ``keep_unlabelled`` is set, as for new rows
+        that a model is to predict. With the strategy ``drop`` rows that lack any feature are
+        left out as well.
         """
         types = {f.name: f.dataType for f in df.schema.fields}
-        present = K.clean(self.target, types[self.target]).isNotNull()
+        present = F.lit(True) if keep_unlabelled else K.clean(self.target, types[self.target]).isNotNull()
         if self.strategy == "drop":
             for c in self.features:
                 present = present & K.clean(c, types[c]).isNotNull()
         cols = self.feature_columns(df) + ([self.target_column(df)] if keep_target else [])
-        return df.where(present).select(*cols)
+        return self._with_long_vocabularies(df.where(present)).select(*cols)
+
+    def split_unknown(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``df`` in two: rows whose strings all have a code, and rows with an unknown string."""
+        unknown = F.lit(False)
+        for c in self.features:
+            if self.kinds[c] == K.CATEGORICAL:
+                unknown = unknown | (K.col(c).isNotNull() & self._code(c).isNull())
+        marked = self._with_long_vocabularies(df)
+        columns = [K.col(c) for c in df.columns]
+        return marked.where(~unknown).select(*columns), marked.where(unknown).select(*columns)
 
     # -- persistence ----------------------------------------------------------------------
 
@@ -140,6 +168,24 @@ def modes(df: DataFrame, names: list[str]) -> DataFrame:
     return top.join(nulls, "column_name").select("column_name", "fill_value", "filled_count")
 
 
+def numeric_modes(df: DataFrame, names: list[str]) -> DataFrame:
+    """``(column_name, fill_value)``: most frequent number per column, the smallest on a tie."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    counts = (long_values(df, names, [K.as_double(c, types[c]) for c in names])
+              .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("count")))
+    first = F.struct(-F.col("count"), "v")
+    return counts.groupBy("column_name").agg(F.min_by("v", first).alias("fill_value"))
+
+
+def fill_nulls(df: DataFrame, fills: dict[str, float | str]) -> DataFrame:
+    """``df`` with the nulls (and NaN) of each listed column replaced; numbers become doubles."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[
+        K.col(c) if c not in fills else
+        F.coalesce(K.col(c) if isinstance(fills[c], str) else K.as_double(c, types[c]),
+                   F.lit(fills[c])).alias(c) for c in df.columns])
+
+
 def _null_counts(df: DataFrame, names: list[str]) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count_if(K.clean(c, types[c]).isNull()).alias(f"n{i}") for i, c in
@@ -179,38 +225,73 @@ def means(df: DataFrame, names: list[str]) -> DataFrame:
     return avg.join(_null_counts(df, names), "column_name")
 
 
-def pruning_plan(df: DataFrame, target: str, remove_high_cardinality: bool = True,
-                 threshold: int = CARDINALITY_THRESHOLD, with_counts: bool = False,
-                 counts: dict[str, int] | None = None):
-    """Features kept by the constant and cardinality rules, and the audit rows for drops.
+@dataclass
+class Pruning:
+    """Kept features, audit rows of the dropped ones, and what one scan found on the way."""
+
+    kept: list[str]
+    audit: list[tuple]
+    distinct: dict[str, int]                  # distinct values of each string feature
+    nulls: dict[str, int]                     # nulls per column, the target's included
+    rows: int
+
 
-    One exact distinct-count job covers all features.
+def prune(df: DataFrame, target: str, remove_high_cardinality: bool = True,
+          threshold: int = CARDINALITY_THRESHOLD) -> Pruning:
+    """Drop constant features and strings with more than ``threshold`` distinct values.
+
+    A column is constant when its smallest value is its largest, which one aggregation without
+    a shuffle of values finds; only strings have their distinct values counted.
     """
-    feats = [f for f in df.schema.fields if f.name != target]
-    if counts is None:
-        counts = {r["column_name"]: r["distinct_count"] for r in
-                  distinct_counts(df, [f.name for f in feats]).collect()}
-    kept, audit = [], []
-    for f in feats:
-        kind = K.kind_of(f.dataType)
-        n = counts.get(f.name, 0)
-        if kind == K.OTHER:
-            audit.append(("dropped_unsupported_type", f.name, n))
-        elif n <= 1:
-            audit.append(("dropped_constant", f.name, n))
-        elif remove_high_cardinality and kind == K.CATEGORICAL and n > threshold:
-            audit.append(("dropped_high_cardinality", f.name, n))
+    df = K.cleaned(df)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        aggs.append(F.count(K.col(f.name)).alias(f"n{i}"))
+        if K.kind_of(f.dataType) != K.OTHER:
+            aggs.append((F.min(K.col(f.name)) == F.max(K.col(f.name))).alias(f"same{i}"))
+    found = df.agg(*aggs).first()
+    strings = [c for c in K.columns_of_kind(df, K.CATEGORICAL) if c != target]
+    distinct = {r["column_name"]: r["distinct_count"]
+                for r in distinct_counts(df, strings).collect()} if strings else {}
+    kept, audit, nulls = [], [], {}
+    for i, f in enumerate(df.schema.fields):
+        nulls[f.name] = found["rows"] - found[f"n{i}"]
+        if f.name == target:
+            continue
+        if K.kind_of(f.dataType) == K.OTHER:
+            audit.append(("dropped_unsupported_type", f.name, None))
+        elif not found[f"n{i}"] or found[f"same{i}"]:
+            audit.append(("dropped_constant", f.name, min(found[f"n{i}"], 1)))
+        elif remove_high_cardinality and distinct.get(f.name, 0) > threshold:
+            audit.append(("dropped_high_cardinality", f.name, distinct[f.name]))
         else:
             kept.append(f.name)
-    if with_counts:
-        return kept, audit, counts
-    return kept, audit
+    return Pruning(kept, audit, distinct, nulls, found["rows"])
+
+
+def _write_vocabulary(values: DataFrame) -> str:
+    """Number the distinct ``value`` rows in sorted order from 0; returns the folder written.
+
+    Each sorted partition numbers its own rows, and the sizes of those before it are added.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    numbered = (values.orderBy("value").withColumn("id", F.monotonically_increasing_id())
+                .select("value", F.shiftright("id", 33).alias("part"),
+                        F.col("id").bitwiseAND((1 << 33) - 1).alias("slot")).checkpoint())
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    starts = (numbered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+              .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    path = new_job_dir(values.sparkSession, "vocabulary")
+    (numbered.join(F.broadcast(starts), "part")
+     .select("value", (F.col("start") + F.col("slot")).cast("int").alias("code")).write.parquet(path))
+    return path
 
 
 def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
                     remove_high_cardinality: bool = True,
                     cardinality_threshold: int = CARDINALITY_THRESHOLD,
-                    scale: str | None = None) -> PreparedModel:
+                    scale: str | None = None, encode: bool = True) -> PreparedModel:
     """Fit the default preparation of a table for scoring against ``target``.
 
     In order: drop features with at most one distinct non-null value; drop string features
@@ -220,7 +301,8 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
     remaining, filled rows. Timestamps become UTC epoch seconds and booleans 0/1. With
     ``scale="standard"`` every feature, codes included, is then centred and divided by its
     population standard deviation; with ``scale="minmax"`` mapped to [0, 1]; both are fitted
-    on the prepared rows, and constant columns become 0.
+    on the prepared rows, and constant columns become 0. With ``encode=False`` strings are
+    filled but stay text, and are never scaled.
     """
     if scale not in (None, "standard", "minmax"):
         raise ValueError(f"unknown scaling {scale!r}")
@@ -232,23 +314,11 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
     types = {f.name: f.dataType for f in df.schema.fields}
     target_kind = K.kind_of(types[target])
     has_target = K.col(target).isNotNull()
-    rows = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~has_target).alias("dropped")).first()
-    # One scan gives every feature's value counts, written once to the shared checkpoint
-    # folder; distinct counts, string modes and null counts all derive from it.
-    ensure_checkpoint_dir(df.sparkSession)
-    feature_names = [f.name for f in df.schema.fields if f.name != target]
-    vc = value_counts(df, feature_names).checkpoint()
-    per_column = {r["column_name"]: (r["d"], r["s"]) for r in
-                  vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("d"),
-                                                F.sum("count").alias("s")).collect()}
-    counts = {c: per_column.get(c, (0, 0))[0] for c in feature_names}
-    kept, audit, pruning_counts = pruning_plan(df, target, remove_high_cardinality,
-                                               cardinality_threshold, with_counts=True,
-                                               counts=counts)
+    pruning = prune(df, target, remove_high_cardinality, cardinality_threshold)
+    kept, null_counts, n_rows = pruning.kept, pruning.nulls, pruning.rows
     kinds = {c: K.kind_of(types[c]) for c in kept}
     strings = [c for c in kept if kinds[c] == K.CATEGORICAL]
     numeric_like = [c for c in kept if kinds[c] != K.CATEGORICAL]
-    null_counts = {c: rows["n"] - per_column.get(c, (0, 0))[1] for c in kept}
 
     numeric_fills: dict[str, float] = {}
     string_fills: dict[str, str] = {}
@@ -258,17 +328,11 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
         elif handle_missing == "mean":
             fitted = means(df, numeric_like)
         else:
-            fitted = modes(df.select(*[F.col(c).cast("double").cast("string").alias(c)
-                                       for c in numeric_like]), numeric_like)
+            fitted = numeric_modes(df, numeric_like)
         for r in fitted.collect():
             numeric_fills[r["column_name"]] = float(r["fill_value"])
-        if strings:
-            order = Window.partitionBy("column_name").orderBy(F.col("count").desc(),
-                                                              F.col("value").asc())
-            top = (vc.where(F.col("column_name").isin(strings))
-                   .withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1))
-            for r in top.select("column_name", "value").collect():
-                string_fills[r["column_name"]] = r["value"]
+        for r in modes(df, strings).collect():
+            string_fills[r["column_name"]] = r["fill_value"]
     kept_rows = df.where(has_target)
     if handle_missing == "drop":
         complete = F.lit(True)
@@ -276,50 +340,52 @@ def fit_preparation(df: DataFrame, target: str, handle_missing: str = "auto",
             complete = complete & K.col(c).isNotNull()
         kept_rows = kept_rows.where(complete)
 
-    too_wide = [c for c in strings if pruning_counts.get(c, 0) > LITERAL_VOCAB_LIMIT]
-    if too_wide:
-        raise ValueError(f"string features with more than {LITERAL_VOCAB_LIMIT} values "
-                         f"cannot be label-encoded in place: {too_wide}; keep the "
-                         "cardinality rule on or hash them first")
     filled = kept_rows.select(*[F.coalesce(K.col(c), F.lit(string_fills.get(c))).alias(c)
                                 for c in strings])
-    vocabularies = {c: [] for c in strings}
-    if strings:
-        vocab_rows = (value_counts(filled, strings).select("column_name", "value")
-                      .orderBy("column_name", "value").collect())
-        for r in vocab_rows:
-            vocabularies[r["column_name"]].append(r["value"])
+    vocabularies: dict[str, list[str]] = {c: [] for c in strings}
+    vocabulary_tables: dict[str, str] = {}
+    if encode and strings:
+        long = [c for c in strings if pruning.distinct[c] > LITERAL_VOCAB_LIMIT]
+        vocabulary_tables = {c: _write_vocabulary(
+            filled.select(K.col(c).alias("value")).distinct()) for c in long}
+        short = [c for c in strings if c not in long]
+        if short:
+            for r in (value_counts(filled, short).select("column_name", "value")
+                      .orderBy("column_name", "value").collect()):
+                vocabularies[r["column_name"]].append(r["value"])
     target_classes = None
     if target_kind == K.CATEGORICAL:
         target_classes = [r[0] for r in kept_rows.select(target).distinct().orderBy(target)
                           .collect()]
 
-    n_rows = rows["n"]
-    audit = [("rows_before", None, n_rows), ("columns_before", None, len(df.columns))] + audit
+    audit = [("rows_before", None, n_rows), ("columns_before", None, len(df.columns))] + pruning.audit
     for c in kept:
-        if c in null_counts and null_counts[c] > 0 and (c in numeric_fills or
-                                                        c in string_fills):
+        if null_counts[c] > 0 and (c in numeric_fills or c in string_fills):
             audit.append(("imputed", c, null_counts[c]))
-    for c in strings:
-        audit.append(("encoded", c, len(vocabularies[c])))
-    if rows["dropped"] > 0:
-        audit.append(("dropped_target_rows", target, rows["dropped"]))
+    for c in strings if encode else []:
+        size = (df.sparkSession.read.parquet(vocabulary_tables[c]).count()
+                if c in vocabulary_tables else len(vocabularies[c]))
+        audit.append(("encoded", c, size))
+    if null_counts[target] > 0:
+        audit.append(("dropped_target_rows", target, null_counts[target]))
     model = PreparedModel(target=target, target_kind=target_kind, features=kept, kinds=kinds,
                           numeric_fills=numeric_fills, string_fills=string_fills,
                           vocabularies=vocabularies, target_classes=target_classes,
-                          strategy=handle_missing, audit=audit)
-    rows_after = kept_rows.count() if handle_missing == "drop" else n_rows - rows["dropped"]
+                          strategy=handle_missing, audit=audit, encode=encode,
+                          vocabulary_tables=vocabulary_tables)
+    rows_after = kept_rows.count() if handle_missing == "drop" else n_rows - null_counts[target]
     model.audit += [("rows_after", None, rows_after), ("columns_after", None, len(kept) + 1)]
-    if scale is not None and kept:
+    scaled = kept if encode else numeric_like
+    if scale is not None and scaled:
         prepared = model.transform(df, keep_target=False)
         if scale == "standard":
-            params = standard_scaling(prepared, kept).collect()
+            params = standard_scaling(prepared, scaled).collect()
             model.scales = {r["column_name"]: [r["mean"], r["std"]] for r in params}
         else:
-            params = minmax_scaling(prepared, kept).collect()
+            params = minmax_scaling(prepared, scaled).collect()
             model.scales = {r["column_name"]: [r["min"], r["max"] - r["min"]] for r in params}
         model.scaling = scale
-        for c in kept:
+        for c in scaled:
             model.audit.append(("scaled", c, None))
     return model
 
@@ -369,9 +435,11 @@ def vocabulary_table(model: PreparedModel, prepared: DataFrame) -> DataFrame:
     vocab = spark.createDataFrame(
         [(c, v, i) for c in strings for i, v in enumerate(model.vocabularies[c])],
         "column_name string, value string, code int")
+    for c, path in model.vocabulary_tables.items():
+        vocab = vocab.unionByName(spark.read.parquet(path).withColumn("column_name", F.lit(c)))
     codes = long_values(prepared, strings, [K.col(c) for c in strings], value="code")
     counts = codes.groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("row_count"))
-    return (F.broadcast(vocab).join(counts, ["column_name", "code"], "left")
+    return (vocab.join(counts, ["column_name", "code"], "left")
             .select("column_name", "value", "code",
                     F.coalesce("row_count", F.lit(0)).alias("row_count")))
 

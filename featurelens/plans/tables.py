@@ -186,8 +186,7 @@ def drop_high_cardinality(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, base: str) -> DataFrame:
     df = K.cleaned(passengers(spark, base))
-    kept, _ = P.pruning_plan(df, PASSENGER_TARGET)
-    return P.drop_incomplete_rows(passengers(spark, base), kept, PASSENGER_TARGET)
+    return P.drop_incomplete_rows(df, P.prune(df, PASSENGER_TARGET).kept, PASSENGER_TARGET)
 
 
 def drop_missing_target(spark: SparkSession, base: str) -> DataFrame:
@@ -198,52 +197,102 @@ def _passenger_numeric_features(df: DataFrame) -> list[str]:
     return [c for c in K.columns_of_kind(df, K.NUMERIC) if c != PASSENGER_TARGET]
 
 
-def impute_median(spark: SparkSession, base: str) -> DataFrame:
+def _impute(spark: SparkSession, df: DataFrame, fills: DataFrame, out: str | None) -> DataFrame:
+    """Write ``df`` with its nulls filled below ``out`` and return the fill values.
+
+    ``fills`` has one row per column, so it is computed once and kept as local rows.
+    """
+    rows = fills.where(F.col("fill_value").isNotNull()).collect()
+    filled = P.fill_nulls(df, {r["column_name"]: r["fill_value"] for r in rows})
+    filled.write.parquet(f"{out or new_job_dir(spark, 'imputed')}/rows")
+    return spark.createDataFrame(rows, fills.schema)
+
+
+def impute_median(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fill numeric nulls with column medians; the filled table goes below ``out``."""
     df = K.cleaned(passengers(spark, base))
-    return P.medians(df, _passenger_numeric_features(df)) \
-        .where(F.col("fill_value").isNotNull())
+    return _impute(spark, df, P.medians(df, _passenger_numeric_features(df)), out)
 
 
-def impute_mean(spark: SparkSession, base: str) -> DataFrame:
+def impute_mean(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fill numeric nulls with column means; the filled table goes below ``out``."""
     df = K.cleaned(passengers(spark, base))
-    return P.means(df, _passenger_numeric_features(df))
+    return _impute(spark, df, P.means(df, _passenger_numeric_features(df)), out)
 
 
-def impute_mode(spark: SparkSession, base: str) -> DataFrame:
+def impute_mode(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fill string nulls with the most frequent value; the filled table goes below ``out``."""
     df = passengers(spark, base)
     strings = [c for c in K.columns_of_kind(df, K.CATEGORICAL) if c != PASSENGER_TARGET]
-    return P.modes(df, strings)
+    return _impute(spark, df, P.modes(df, strings), out)
 
 
-def label_encode(spark: SparkSession, base: str) -> DataFrame:
+def label_encode(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Codes of the string features; the fitted preparation is saved below ``out`` for new rows."""
     model, prepared = prepared_passengers(spark, base)
+    model.save(spark, f"{out or new_job_dir(spark, 'encoding')}/model")
     return P.vocabulary_table(model, prepared)
 
 
-def encode_target(spark: SparkSession, base: str) -> DataFrame:
+def encode_target(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Class codes of the target; saved with the fitted preparation below ``out``."""
+    model, _ = prepared_churn(spark, base)
+    model.save(spark, f"{out or new_job_dir(spark, 'target_encoding')}/model")
     return P.target_classes_table(churn_accounts(spark, base), CHURN_TARGET)
 
 
-def _feature_names(model: P.PreparedModel) -> list[str]:
-    return list(model.features)
-
-
-def scale_standard(spark: SparkSession, base: str) -> DataFrame:
+def scale_standard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Mean and deviation of each feature; the standardised rows go below ``out``."""
     model, prepared = prepared_passengers(spark, base)
-    return P.standard_scaling(prepared, _feature_names(model))
+    params = P.standard_scaling(prepared, model.features)
+    rows = params.collect()
+    P.apply_standard(prepared, {r["column_name"]: (r["mean"], r["std"]) for r in rows}) \
+        .write.parquet(f"{out or new_job_dir(spark, 'standardised')}/rows")
+    return spark.createDataFrame(rows, params.schema)
 
 
-def scale_minmax(spark: SparkSession, base: str) -> DataFrame:
+def scale_minmax(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Range of each feature; the rows scaled to the unit interval go below ``out``."""
     model, prepared = prepared_passengers(spark, base)
-    return P.minmax_scaling(prepared, _feature_names(model))
+    params = P.minmax_scaling(prepared, model.features)
+    rows = params.collect()
+    P.apply_minmax(prepared, {r["column_name"]: (r["min"], r["max"]) for r in rows}) \
+        .write.parquet(f"{out or new_job_dir(spark, 'unit_scaled')}/rows")
+    return spark.createDataFrame(rows, params.schema)
 
 
-def zero_fill(spark: SparkSession, base: str) -> DataFrame:
+def zero_fill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Nulls per numeric feature; the table with zeros in their place goes below ``out``."""
     df = churn_accounts(spark, base)
-    _, report = P.zero_fill(df, churn_numeric_features(df))
+    filled, report = P.zero_fill(df, churn_numeric_features(df))
+    filled.write.parquet(f"{out or new_job_dir(spark, 'zero_filled')}/rows")
     return report
 
 
+def prepare_unencoded(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared passengers whose strings stay text, for models that take categories as they are."""
+    df = passengers(spark, base)
+    return P.fit_preparation(df, PASSENGER_TARGET, encode=False).transform(df)
+
+
+def prepare_new_records(spark: SparkSession, base: str, out: str | None = None,
+                        since: str = "2026-10-01T00:00:00Z") -> DataFrame:
+    """Prepare records from ``since`` on as the earlier ones were.
+
+    The preparation fitted on earlier records is saved below ``out``, read back and applied.
+    Records without a target stay. Those with a string that earlier records never had go to
+    ``out/quarantine``.
+    """
+    out = out or new_job_dir(spark, "new_records")
+    df = passengers(spark, base)
+    earlier = F.coalesce(F.col("recorded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    P.fit_preparation(df.where(earlier), PASSENGER_TARGET).save(spark, f"{out}/model")
+    model = P.PreparedModel.load(spark, f"{out}/model")
+    known, unknown = model.split_unknown(df.where(~earlier))
+    unknown.write.parquet(f"{out}/quarantine")
+    return model.transform(known, keep_unlabelled=True)
+
+
 def select_by_variance(spark: SparkSession, base: str) -> DataFrame:
     df = churn_accounts(spark, base)
     return P.variance_selection(df, churn_numeric_features(df), 0.01)

@@ -250,6 +250,10 @@ prepared AS (
 
 PREPARE_DATASET = PREPARED_PASSENGERS + "SELECT * FROM prepared"
 
+PREPARE_UNENCODED = PREPARED_PASSENGERS + """
+SELECT p.* REPLACE (vs.v AS sex, ve.v AS embarked)
+FROM prepared p JOIN voc_sex vs ON vs.code = p.sex JOIN voc_emb ve ON ve.code = p.embarked"""
+
 EXPORT_PREPARED_DATASET = PREPARED_PASSENGERS + \
     "SELECT * EXCLUDE (survived), survived AS target FROM prepared"
 

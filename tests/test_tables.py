@@ -33,6 +33,7 @@ CASES = [
     ("top_variance_features", tables_sql.TOP_VARIANCE_FEATURES),
     ("feature_info", tables_sql.FEATURE_INFO),
     ("prepare_dataset", tables_sql.PREPARE_DATASET),
+    ("prepare_unencoded", tables_sql.PREPARE_UNENCODED),
     ("export_prepared_dataset", tables_sql.EXPORT_PREPARED_DATASET),
     ("project_selected", tables_sql.PROJECT_SELECTED),
     ("label_encode", tables_sql.LABEL_ENCODE),
