@@ -8,39 +8,61 @@ before a value. The cuts only balance the work: the counts stay exact whatever t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelens.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 64
+#: Ranges per key: at least so many, and more where they would hold more rows than this.
+MIN_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _bucket_count(df: DataFrame, key: str) -> int:
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    return max(MIN_BUCKETS, -(-largest // ROWS_PER_BUCKET))
 
 
 def _range_cuts(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
-    """``(key, cuts)`` with ``buckets - 1`` approximate quantile cuts per key.
+    """``(key, _step, _groups)``: approximate quantile cuts per key, in groups of ``_step``.
 
     Collected once and rebuilt as a small local DataFrame so that every later stage sees the
     same cuts (an approximate aggregate need not repeat itself exactly when recomputed). The
     table has one row per key, so its size is bounded by the number of keys, not rows.
     """
-    spark = df.sparkSession
-    key_type = df.schema[key].dataType
-    if buckets <= 1:
-        rows = [(r[0], []) for r in df.select(key).distinct().collect()]
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        # The cuts only balance work, so a sketch a few times finer than the ranges does.
-        rows = [(r[0], list(r[1] or [])) for r in
-                df.groupBy(key).agg(F.percentile_approx(value, probs, 4 * buckets).alias("c"))
-                .collect()]
-    schema = T.StructType([T.StructField(key, key_type),
-                           T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(rows, schema)
+    probs = [i / buckets for i in range(1, buckets)]
+    # The cuts only balance work, so a sketch a few times finer than the ranges does.
+    found = df.groupBy(key).agg(F.percentile_approx(value, probs, 4 * buckets).alias("c")) \
+        if probs else df.select(key, F.array().cast("array<double>").alias("c")).distinct()
+    step = max(1, math.isqrt(len(probs)))
+    rows = [(k, step, [[float(c) for c in cuts[i:i + step]] for i in range(0, len(cuts or []), step)])
+            for k, cuts in found.collect()]
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType),
+                           T.StructField("_step", T.IntegerType()),
+                           T.StructField("_groups", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _bucketed(df: DataFrame, key: str, value: str, buckets: int | None) -> DataFrame:
+    """Add ``_bucket``: the range of ``value`` among the cuts of its key.
+
+    A value is compared with the last cut of each group and then within one group, so with
+    about twice the square root of the number of cuts.
+    """
+    cuts = F.broadcast(_range_cuts(df, key, value, buckets or _bucket_count(df, key)))
+    passed = F.size(F.filter("_groups", lambda g: F.element_at(g, -1) < F.col(value)))
+    rest = F.size(F.filter(F.coalesce(F.get("_groups", F.col("_passed")), F.array().cast("array<double>")),
+                           lambda c: c < F.col(value)))
+    return (df.join(cuts, key).withColumn("_passed", passed)
+            .withColumn("_bucket", F.col("_passed") * F.col("_step") + rest)
+            .drop("_passed", "_step", "_groups"))
 
 
 def running_counts(df: DataFrame, key: str, order: list[str], count: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add ``_before``: the total ``count`` of rows of the same ``key`` that sort before.
 
     ``order`` lists the sort columns; the first one must be numeric and is used to cut
@@ -49,11 +71,7 @@ def running_counts(df: DataFrame, key: str, order: list[str], count: str | None
     """
     weight = F.col(count) if count else F.lit(1)
     first = order[0]
-    cuts = F.broadcast(_range_cuts(df, key, first, buckets))
-    bucketed = (df.join(cuts, key)
-                .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(first))))
-                .drop("_cuts")
-                .withColumn("_w", weight.cast("long")))
+    bucketed = _bucketed(df, key, first, buckets).withColumn("_w", weight.cast("long"))
     totals = bucketed.groupBy(key, "_bucket").agg(F.sum("_w").alias("_bt"))
     lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -68,17 +86,14 @@ def running_counts(df: DataFrame, key: str, order: list[str], count: str | None
 
 
 def running_sums(df: DataFrame, key: str, order: list[str], weights: list[str],
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Like :func:`running_counts` for several weight columns at once.
 
     Adds ``_before_<w>`` for each weight column ``w``: the sum of ``w`` over rows of the
     same ``key`` that sort strictly before (rows unique in ``(key, *order)``).
     """
     first = order[0]
-    cuts = F.broadcast(_range_cuts(df, key, first, buckets))
-    bucketed = (df.join(cuts, key)
-                .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(first))))
-                .drop("_cuts"))
+    bucketed = _bucketed(df, key, first, buckets)
     totals = bucketed.groupBy(key, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}")
                                                     for w in weights])
     lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
@@ -96,7 +111,7 @@ def running_sums(df: DataFrame, key: str, order: list[str], weights: list[str],
 
 
 def exact_quantiles(values: DataFrame, key: str, value: str, probs: list[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation at position p·(n − 1), per key.
 
     ``values`` holds one row per non-null value; it is first reduced to value counts, so a
@@ -139,7 +154,3 @@ def long_values(df: DataFrame, columns: list[str], value_exprs: list[Column],
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias(name), e.alias(value))
                                 for c, e in zip(columns, value_exprs)]))
     return df.select(cells.alias("_c")).select("_c.*").where(F.col(value).isNotNull())
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

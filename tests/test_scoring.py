@@ -83,6 +83,26 @@ def test_kendall_matches_pairwise_comparison(spark, medium):
     assert_matches(got, duck(medium), scoring_sql.KENDALL_MATRIX)
 
 
+def test_kendall_with_target_equals_the_matrix(spark, medium):
+    matrix = {r["col_a"]: r["tau"] for r in
+              scoring.kendall_matrix(spark, medium).where("col_b = 'churn'").collect()}
+    rows = scoring.kendall_target(spark, medium).orderBy("rank").collect()
+    assert len(rows) == 23 and len({r["column_name"] for r in rows} & set(matrix)) == 20
+    assert {r["column_name"]: r["tau"] for r in rows if r["column_name"] in matrix} == pytest.approx(
+        {c: t for c, t in matrix.items() if c != "churn"}, abs=1e-12)
+    strength = [-1.0 if r["tau"] is None else abs(r["tau"]) for r in rows]
+    assert strength == sorted(strength, reverse=True)
+
+
+def test_ranges_keep_running_counts_exact(spark):
+    from featurelens.functions.ranks import running_counts
+
+    values = spark.range(3000).selectExpr("id % 2 AS k", "cast(floor(sqrt(id)) * 1000000 + id AS double) AS v")
+    for buckets in (1, 2, 10, 500):
+        got = running_counts(values, "k", ["v"], buckets=buckets)
+        assert got.where("_before != floor((v % 1000000) / 2)").count() == 0 and got.count() == 3000
+
+
 def test_kendall_bands_agree(spark):
     # Made-up values with heavy ties on both sides; many bands force cross-band counting.
     from featurelens.operators import kendall, views
