@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelens.functions import columns as K
 from featurelens.operators import consensus as C
+from featurelens.operators import prepare as P
+from featurelens.operators.profile import detect_target, target_profile
 from featurelens.operators.scoring import correlation as S
 from featurelens.operators.scoring import mutual_info as M
 from featurelens.operators.scoring import shap as H
@@ -195,3 +198,59 @@ def explanations(result: AnalysisResult, top_n: int = 15,
     current = C.latest_scores(result.score_rows().withColumn("scored_at",
                                                              F.current_timestamp()))
     return C.feature_explanations(current, runs, top_n)
+
+
+#: Score columns of a report: the signed correlation, then the other methods' importances.
+SCORE_COLUMNS = ["correlation", "mutual_info", "random_forest", "xgboost", "permutation", "shap"]
+
+
+@dataclass
+class TableAnalysis:
+    """What :func:`analyze_table` found out about a raw table."""
+
+    target: str
+    problem: str
+    preparation: P.PreparedModel
+    prepared: DataFrame
+    result: AnalysisResult
+
+    def report(self) -> DataFrame:
+        """One row per feature: every score, the decisions, reasons and value statistics.
+
+        Scores of failed methods are null, and reasons beyond the fifteenth feature.
+        """
+        features = self.preparation.features
+        rows = self.result.score_rows()
+        value = F.when(F.col("method") == "correlation", F.col("correlation")).otherwise(F.col("importance"))
+        scores = rows.groupBy("feature").agg(
+            *[F.max(F.when(F.col("method") == m, value)).alias(m) for m in SCORE_COLUMNS])
+        stats = self.prepared.agg(*[
+            F.struct(F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)).alias(f"s{i}")
+            for i, x in enumerate(K.col(f).cast("double") for f in features)]).first()
+        described = self.prepared.sparkSession.createDataFrame(
+            [(f, *stats[i]) for i, f in enumerate(features)],
+            "feature string, mean double, std double, min double, max double")
+        return (scores.join(decisions(self.result), "feature")
+                .join(explanations(self.result).select("feature", "reasons"), "feature", "left")
+                .join(described, "feature")
+                .select(F.lit(self.target).alias("target_column"), F.lit(self.problem).alias("problem_type"),
+                        "feature", *SCORE_COLUMNS, "weighted_score", "final_rank", "recommended",
+                        "confidence", "reasons",
+                        *[F.round(c, 4).alias(c) for c in ("mean", "std", "min", "max")]))
+
+
+def analyze_table(df: DataFrame, target: str | None = None, problem: str | None = None,
+                  on_error: str = "raise", sizes: ModelSizes | None = None) -> TableAnalysis:
+    """From a raw table to scores in one call.
+
+    The target is found by its name or position and the problem by the target's values where
+    they are not given; the table is prepared by the default rules and scored by all methods.
+    """
+    target = target or detect_target(df)[0]
+    if target is None:
+        raise ValueError("no column looks like a target; name one")
+    problem = problem or target_profile(df, target).first()["problem_type"]
+    preparation = P.fit_preparation(df, target)
+    prepared = preparation.transform(df)
+    result = analyze(prepared, preparation.features, target, problem, on_error=on_error, sizes=sizes)
+    return TableAnalysis(target, problem, preparation, prepared, result)

@@ -8,6 +8,7 @@ elimination and the complete analysis. Each public job takes ``(spark, base)``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelens.operators import analysis as A
 from featurelens.operators.export import write_prepared
@@ -56,18 +57,69 @@ def shap_waterfall(spark: SparkSession, base: str) -> DataFrame:
 # Tree models and neighbour estimators
 # ---------------------------------------------------------------------------------------
 
-def forest_importance(spark: SparkSession, base: str) -> DataFrame:
+def forest_importance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Impurity importance; the fitted forest is kept in ``out`` (``FittedTrees.load``)."""
     model, prepared = prepared_passengers(spark, base)
     fitted = TR.fit_forest(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    fitted.save(spark, out or new_job_dir(spark, "forest"))
     return TR.forest_importance(spark, fitted)
 
 
-def boosted_importance(spark: SparkSession, base: str) -> DataFrame:
+def boosted_importance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Average split gain; the fitted booster is kept in ``out`` (``FittedTrees.load``)."""
     model, prepared = prepared_passengers(spark, base)
     fitted = TR.fit_boosted(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    fitted.save(spark, out or new_job_dir(spark, "booster"))
     return TR.boosted_importance(spark, fitted)
 
 
+def shap_values_fitted(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Shapley values of a forest and a booster fitted to the prepared passengers.
+
+    Both are stored below ``out`` as ``tree_models`` and ``tree_nodes`` and explained from
+    there, so the values can be worked out again from what is stored.
+    """
+    out = out or new_job_dir(spark, "explained_models")
+    model, prepared = prepared_passengers(spark, base)
+    prepared = prepared.repartition(spark.sparkContext.defaultParallelism * 4)
+    for i, fit in enumerate((TR.fit_forest, TR.fit_boosted)):
+        fitted = fit(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+        models, nodes = TR.model_tables(spark, fitted, first_id=i)
+        models.coalesce(1).write.mode("append").parquet(f"{out}/tree_models")
+        nodes.write.mode("append").parquet(f"{out}/tree_nodes")
+    stored = H.load_tree_models(spark.read.parquet(f"{out}/tree_models"), spark.read.parquet(f"{out}/tree_nodes"))
+    kind = F.get(F.array(*[F.lit(m.kind) for m in stored]), F.col("model_id").cast("int"))
+    keys = ["passenger_id", "recorded_at"]
+    cells = F.arrays_zip(F.col("features").alias("feature"), F.col("values").alias("value"),
+                         F.col("shap").alias("shap"))
+    return (H.shap_rows(prepared, stored, keys)
+            .select(kind.alias("kind"), *keys, "base_value", "prediction", F.inline(cells))
+            .select("kind", *keys, "feature", "value", "shap", "base_value", "prediction"))
+
+
+def reduced_set_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy on held-out passengers with all features, the recommended ones, and none.
+
+    Every fifth passenger is held out with all records; scoring, recommendation and forests see
+    the others only.
+    """
+    model, prepared = prepared_passengers(spark, base)
+    held_out = F.col("passenger_id") % 5 == 0
+    train, test = prepared.where(~held_out), prepared.where(held_out)
+    result = A.analyze(train, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
+    best = {r["feature"] for r in A.decisions(result).where("recommended").select("feature").collect()}
+    classes = train.groupBy(PASSENGER_TARGET).count().orderBy(F.desc("count"), PASSENGER_TARGET).collect()
+    n_train, n_test = sum(r["count"] for r in classes), test.count()
+    usual = test.agg(F.avg((F.col(PASSENGER_TARGET) == classes[0][0]).cast("double"))).first()[0]
+    rows = [("none", 0, n_train, n_test, usual)]
+    for name, features in (("all", model.features), ("recommended", [f for f in model.features if f in best])):
+        fitted = result.forest if name == "all" else TR.fit_forest(
+            train, features, PASSENGER_TARGET, TR.CLASSIFICATION)
+        rows.append((name, len(features), n_train, n_test, TR.accuracy(test, fitted, PASSENGER_TARGET)))
+    return spark.createDataFrame(rows, "feature_set string, n_features int, train_rows bigint, "
+                                       "test_rows bigint, accuracy double")
+
+
 def permutation_importance(spark: SparkSession, base: str) -> DataFrame:
     model, prepared = prepared_passengers(spark, base)
     fitted = TR.fit_forest(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
@@ -95,6 +147,11 @@ def mutual_info_regression(spark: SparkSession, base: str) -> DataFrame:
 # Whole analyses
 # ---------------------------------------------------------------------------------------
 
+def _write_failures(spark: SparkSession, result: A.AnalysisResult, path: str) -> None:
+    spark.createDataFrame(result.failures + [(m, "unknown method") for m in result.skipped],
+                          "method string, error string").coalesce(1).write.parquet(path)
+
+
 def analyze_all(spark: SparkSession, base: str, on_error: str = "raise") -> DataFrame:
     """All six methods over prepared passengers.
 
@@ -104,10 +161,7 @@ def analyze_all(spark: SparkSession, base: str, on_error: str = "raise") -> Data
     model, prepared = prepared_passengers(spark, base)
     result = A.analyze(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION,
                        on_error=on_error)
-    out = new_job_dir(spark, "analysis")
-    spark.createDataFrame(result.failures + [(m, "unknown method") for m in result.skipped],
-                          "method string, error string") \
-        .coalesce(1).write.parquet(f"{out}/failures")
+    _write_failures(spark, result, f"{new_job_dir(spark, 'analysis')}/failures")
     return result.scores()
 
 
@@ -154,3 +208,26 @@ def export_reduced_dataset(spark: SparkSession, base: str) -> DataFrame:
     schema = write_prepared(prepared, PASSENGER_TARGET, out, features=kept)
     return spark.read.schema(schema).option("header", True).csv(out)
 
+
+def analyze_any_table(spark: SparkSession, base: str, out: str | None = None,
+                      on_error: str = "raise") -> DataFrame:
+    """Ranked, explained and recommended features of each table, given nothing but the table.
+
+    The preparation audit and any failed methods of each table go below ``out``.
+    """
+    out = out or new_job_dir(spark, "table_analyses")
+    reports = []
+    for name in ("passengers", "churn_accounts"):
+        found = A.analyze_table(read_table(spark, base, name), on_error=on_error)
+        found.preparation.audit_frame(spark).coalesce(1).write.parquet(f"{out}/{name}/audit")
+        _write_failures(spark, found.result, f"{out}/{name}/failures")
+        reports.append(found.report().select(F.lit(name).alias("table_name"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
+def analyze_regression(spark: SparkSession, base: str, out: str | None = None,
+                       on_error: str = "raise") -> DataFrame:
+    """Which passenger attributes explain the fare, by all six methods."""
+    found = A.analyze_table(passengers(spark, base), "fare", TR.REGRESSION, on_error)
+    _write_failures(spark, found.result, f"{out or new_job_dir(spark, 'regression')}/failures")
+    return found.report().select("feature", *A.SCORE_COLUMNS, "weighted_score", "final_rank", "recommended")
