@@ -21,25 +21,26 @@ MIN_BUCKETS = 64
 ROWS_PER_BUCKET = 1_000_000
 
 
-def _bucket_count(df: DataFrame, key: str) -> int:
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    return max(MIN_BUCKETS, -(-largest // ROWS_PER_BUCKET))
-
-
-def _range_cuts(df: DataFrame, key: str, value: str, buckets: int) -> DataFrame:
+def _range_cuts(df: DataFrame, key: str, value: str, buckets: int | None) -> DataFrame:
     """``(key, _step, _groups)``: approximate quantile cuts per key, in groups of ``_step``.
 
     Collected once and rebuilt as a small local DataFrame so that every later stage sees the
     same cuts (an approximate aggregate need not repeat itself exactly when recomputed). The
     table has one row per key, so its size is bounded by the number of keys, not rows.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    # The cuts only balance work, so a sketch a few times finer than the ranges does.
-    found = df.groupBy(key).agg(F.percentile_approx(value, probs, 4 * buckets).alias("c")) \
-        if probs else df.select(key, F.array().cast("array<double>").alias("c")).distinct()
-    step = max(1, math.isqrt(len(probs)))
-    rows = [(k, step, [[float(c) for c in cuts[i:i + step]] for i in range(0, len(cuts or []), step)])
-            for k, cuts in found.collect()]
+    def cut(ranges: int) -> list:
+        probs = [i / ranges for i in range(1, ranges)]
+        # The cuts only balance work, so a sketch a few times finer than the ranges does.
+        return df.groupBy(key).agg(F.percentile_approx(value, probs, 4 * ranges).alias("c"),
+                                   F.count(F.lit(1)).alias("n")).collect()
+
+    found = cut(buckets or MIN_BUCKETS)
+    needed = -(-max([r["n"] for r in found], default=0) // ROWS_PER_BUCKET)
+    if buckets is None and needed > MIN_BUCKETS:
+        found = cut(needed)
+    step = max(1, math.isqrt(buckets or max(needed, MIN_BUCKETS)))
+    rows = [(r[0], step, [[float(c) for c in r["c"][i:i + step]] for i in range(0, len(r["c"] or []), step)])
+            for r in found]
     schema = T.StructType([T.StructField(key, df.schema[key].dataType),
                            T.StructField("_step", T.IntegerType()),
                            T.StructField("_groups", T.ArrayType(T.ArrayType(T.DoubleType())))])
@@ -52,7 +53,7 @@ def _bucketed(df: DataFrame, key: str, value: str, buckets: int | None) -> DataF
     A value is compared with the last cut of each group and then within one group, so with
     about twice the square root of the number of cuts.
     """
-    cuts = F.broadcast(_range_cuts(df, key, value, buckets or _bucket_count(df, key)))
+    cuts = F.broadcast(_range_cuts(df, key, value, buckets))
     passed = F.size(F.filter("_groups", lambda g: F.element_at(g, -1) < F.col(value)))
     rest = F.size(F.filter(F.coalesce(F.get("_groups", F.col("_passed")), F.array().cast("array<double>")),
                            lambda c: c < F.col(value)))
