@@ -81,7 +81,7 @@ def shap_values_fitted(spark: SparkSession, base: str, out: str | None = None) -
     """
     out = out or new_job_dir(spark, "explained_models")
     model, prepared = prepared_passengers(spark, base)
-    prepared = prepared.repartition(spark.sparkContext.defaultParallelism * 4)
+    prepared = prepared.repartition(spark.sparkContext.defaultParallelism)
     for i, fit in enumerate((TR.fit_forest, TR.fit_boosted)):
         fitted = fit(prepared, model.features, PASSENGER_TARGET, TR.CLASSIFICATION)
         models, nodes = TR.model_tables(spark, fitted, first_id=i)
