@@ -17,7 +17,7 @@ from featurelens.operators.scoring import shap as H
 from featurelens.operators.scoring import trees as TR
 from featurelens.plans.tables import (CHURN_TARGET, PASSENGER_TARGET, passengers,
                                       prepared_churn, prepared_passengers, write_profile)
-from featurelens.session import new_job_dir, read_table
+from featurelens.session import ensure_checkpoint_dir, new_job_dir, read_table
 
 ROW_KEYS = ["passenger_id", "recorded_at"]
 
@@ -45,7 +45,9 @@ def shap_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shap_summary(spark: SparkSession, base: str) -> DataFrame:
-    long = shap_values(spark, base)
+    ensure_checkpoint_dir(spark)
+    # Computed once: the ranking, the value ranges and the result all read the values.
+    long = H.shap_long(_shap_rows(spark, base).checkpoint(), ROW_KEYS)
     return H.shap_summary(long, H.shap_importance(long), ROW_KEYS, 15)
 
 

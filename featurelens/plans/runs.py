@@ -161,13 +161,6 @@ DECISION_SCHEMA = T.StructType([
 ])
 
 
-def _finished_runs(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(DECISION_SCHEMA).parquet(out).select("run_id").distinct()
-    except Exception:  # the table does not exist yet
-        return None
-
-
 def run_batch_consensus(spark: SparkSession, runs: DataFrame, scores: DataFrame, out: str,
                         runs_per_commit: int = 1_000_000) -> DataFrame:
     """Write each run's consensus decisions to ``out``, partitioned by run.
@@ -178,8 +171,9 @@ def run_batch_consensus(spark: SparkSession, runs: DataFrame, scores: DataFrame,
     files, so every run's rows are written exactly once. Range bounds come from approximate
     quantiles of the pending run ids, so only the bounds reach the driver.
     """
-    done = _finished_runs(spark, out)
-    pending = runs if done is None else runs.join(done, "run_id", "left_anti")
+    spark.createDataFrame([], DECISION_SCHEMA).write.mode("ignore").partitionBy("run_id").parquet(out)
+    done = spark.read.schema(DECISION_SCHEMA).parquet(out).select("run_id").distinct()
+    pending = runs.join(done, "run_id", "left_anti")
     n_pending = pending.count()
     if n_pending == 0:
         return spark.read.schema(DECISION_SCHEMA).parquet(out).select(*DECISION_COLUMNS)

@@ -15,47 +15,22 @@ SCORE_SCHEMA = T.StructType([
 
 
 class ScoreStore:
-    """Current scores kept as committed versions below one folder.
+    """Score submissions below one folder, read as the current score of each key.
 
-    Each merge reads the newest committed version, folds the batch in with the same
-    latest-wins rule as :func:`featurelens.operators.consensus.latest_scores` and commits
-    the result as the next version. The rule is idempotent and order-free, so replaying a
-    batch, or merging batches in any order, gives the same table. A merge that dies before
-    its commit marker leaves the previous version current.
+    A merge only writes its own batch, reduced to one row per key, so its cost does not grow
+    with the table. Reading folds all batches with the latest-wins rule of
+    :func:`featurelens.operators.consensus.latest_scores`. The rule does not depend on order or
+    repeats, so replaying a batch, or merging batches in any order, gives the same table, and a
+    merge that dies can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(conf), p
-
-    def _versions(self) -> list[int]:
-        jvm, fs, p = self._fs()
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        self.path = path
+        spark.createDataFrame([], SCORE_SCHEMA).write.mode("ignore").parquet(path)
 
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], SCORE_SCHEMA)
-        return self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.path}/v{versions[-1]:08d}")
+        return C.latest_scores(self.spark.read.schema(SCORE_SCHEMA).parquet(self.path))
 
     def merge(self, batch: DataFrame, runs: DataFrame) -> None:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        incoming = C.valid_scores(batch, runs).select(*SCORE_SCHEMA.fieldNames())
-        merged = C.latest_scores(self.read().unionByName(incoming))
-        merged.repartition("run_id").write.parquet(f"{self.path}/v{nxt:08d}")
+        C.latest_scores(C.valid_scores(batch, runs)).write.mode("append").parquet(self.path)
