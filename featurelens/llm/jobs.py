@@ -1,4 +1,7 @@
-"""Corpus jobs over a folder of tables; each takes the session and the folder."""
+"""Corpus jobs over a folder of tables.
+
+Each takes the session and the folder, except the URL filter, which takes pages and labelled URLs.
+"""
 
 from __future__ import annotations
 
@@ -14,17 +17,14 @@ from featurelens.session import read_table
 #: Which sites and languages the corpus takes.
 URL_RULES = (Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/"),
              Rule("block", "net/es/"), Rule("block", "net/fr/"))
-#: Words in host names that mark sites to leave out.
-BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 SHARDS = 24
 #: The largest source is turned down to a fifth of the corpus; all others share the rest by size.
 SOURCE_WEIGHTS, OTHER_SOURCES = {"src0": 0.2}, 0.8
 
 
-def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    pages = read_table(spark, folder, "pages")
-    return url_filter.judge(pages, URL_RULES, url_filter.label_by_words(pages, BLOCKED_WORDS))
+def filter_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page by its URL; ``labelled`` has a ``url`` and whether it is ``blocked`` (0 or 1)."""
+    return url_filter.judge(pages, URL_RULES, labelled)
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,7 @@
 A rule names a host and a path prefix and holds for the host and all its subdomains; the
 longest fitting rule decides. URLs that no rule covers are judged by boosted trees over lexical
 features: lengths, depth, shares of digits, entropy, parameters, and how often labelled URLs
-with the same host suffix are blocked. The trees learn from labelled URLs. Where nobody has
-labelled any, ``label_by_words`` marks hosts that name what a corpus should not hold, and the
-trees extend that to hosts that look alike.
+with the same host suffix are blocked. The trees learn from labelled URLs.
 
 Null URLs and those without ``://`` have an empty host and path, fit no rule and are judged by
 their features. If the labelled URLs do not have both verdicts, unruled URLs get the one there
@@ -87,24 +85,14 @@ def _suffixes() -> dict[str, Column]:
     return {name: F.substring_index("host", ".", -n) for name, n in (("top", 1), ("domain", 2), ("site", 3))}
 
 
-def parts(pages: DataFrame) -> DataFrame:
-    """(page_id, url, host, path) of every page."""
-    return pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-
-
-def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
-    """(url, host, path, blocked) of every page: blocked if the host has one of ``words`` between dots or hyphens."""
-    pattern = rf"(^|[.-])({'|'.join(words)})([.-]|$)"
-    return parts(pages).select("url", "host", "path", F.rlike("host", F.lit(pattern)).cast("int").alias("blocked"))
-
-
 def fit(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learns from (url, host, path, blocked 0 or 1); returns a function that adds ``verdict`` to such rows.
+    """Learns from (url, blocked 0 or 1); returns a function that adds ``verdict`` to rows with url, host and path.
 
     At most ``SAMPLE`` labelled URLs are used, so the tables of suffixes are bounded too and are broadcast.
     """
-    known = labelled.select("url", "host", "path", F.col("blocked").cast("double").alias("blocked")).orderBy(
-        F.xxhash64("url"), "url").limit(SAMPLE).cache()
+    known = (labelled.where("blocked IS NOT NULL")
+             .select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("blocked"))
+             .orderBy(F.xxhash64("url"), "url", "blocked").limit(SAMPLE).cache())
     n, blocked = known.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     if blocked in (0, n):
         known.unpersist()
@@ -130,6 +118,6 @@ def fit(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def judge(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every page; ``labelled`` as for ``fit``."""
-    rows = parts(pages).withColumn("_found", matching_rule(rules))
+    rows = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")).withColumn("_found", matching_rule(rules))
     return fit(labelled)(rows).select("page_id", "host", "path", F.col("_found.rule").alias("rule"),
                                       F.coalesce("_found.verdict", "verdict").alias("verdict"))

@@ -76,6 +76,11 @@ def test_classifier_on_held_out_documents(spark, medium):
     assert np.mean([r.predicted == r.quality for r in held]) > 0.95
 
 
+def casinos(pages):
+    """Made-up labels: URLs with ``casino`` are blocked."""
+    return pages.select("url", F.contains("url", F.lit("casino")).cast("int").alias("blocked"))
+
+
 def test_url_parts_rules_and_verdicts(spark):
     rules = [Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/"), Rule("block", "net/es/")]
     urls = {"http://A.Example.COM/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -83,15 +88,15 @@ def test_url_parts_rules_and_verdicts(spark):
             "https://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"), "http://x.com": ("x.com", "", None, "allow"),
             "http://b.net/es/#a": ("b.net", "/es/", "net/es/", "block"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id long, url string, rule string")
-    found = url_filter.judge(pages, rules, url_filter.label_by_words(pages, ["casino"])).orderBy("page_id").collect()
+    found = url_filter.judge(pages, rules, casinos(pages)).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(urls.values())
-    assert url_filter.judge(pages.limit(0), rules, url_filter.label_by_words(pages.limit(0), ["casino"])).count() == 0
+    assert url_filter.judge(pages.limit(0), rules, casinos(pages.limit(0))).count() == 0
 
 
 def test_url_trees_extend_labels_to_similar_hosts(spark):
     urls = [f"http://casino-{i % 7}win.example.org/p{i}?a=1&b=2" for i in range(60)] + [f"http://garden{i % 9}.example.org/p{i}" for i in range(200)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = url_filter.judge(pages, [Rule("allow", "com/")], url_filter.label_by_words(pages, ["casino"])).collect()
+    found = url_filter.judge(pages, [Rule("allow", "com/")], casinos(pages)).collect()
     assert all((r.verdict == "block") == ("casino" in r.host) for r in found)
 
 
