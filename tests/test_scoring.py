@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from featurelens.operators.scoring import correlation
 from featurelens.plans import scoring, scoring_sql
 from tests.oracle import assert_matches, duck
 
@@ -64,18 +65,25 @@ def test_quick_ranking_keeps_top_ten(spark, medium):
 def test_regression_f_matches_pearson(spark, medium):
     rows = scoring.select_regression_f(spark, medium).collect()
     assert sum(r["selected"] for r in rows) == min(10, len(rows))
-    for r in rows:
-        if r["score"] is not None:
-            assert r["score"] >= 0 and 0 <= r["p_value"] <= 1
+    # Four made-up rows with r = 0.8 and r = -0.8; for four rows the p-value is 1 - |r|.
+    df = spark.createDataFrame([(1, -1, 5, 1), (2, -2, 5, 3), (3, -3, 5, 2), (4, -4, 5, 4)], "up int, down int, flat int, y int")
+    got = {r["feature"]: r for r in correlation.regression_f(df, ["up", "down", "flat"], "y", k=2).collect()}
+    for name in ("up", "down"):
+        assert got[name]["score"] == pytest.approx(2 * 0.64 / 0.36) and got[name]["selected"]
+        assert got[name]["p_value"] == pytest.approx(0.2, abs=1e-6)
+    assert got["flat"]["score"] is None and not got["flat"]["selected"]
 
 
 def test_anova_f(spark, medium):
     rows = {r["feature"]: r for r in scoring.select_anova_f(spark, medium).collect()}
     assert sum(r["selected"] for r in rows.values()) == min(10, len(rows))
     assert rows["m00"]["selected"]
-    for r in rows.values():
-        if r["score"] is not None:
-            assert 0 <= r["p_value"] <= 1
+    # Made-up classes with means 2 and 5: 13.5 between them, 4 within, on 1 and 4 degrees of freedom.
+    df = spark.createDataFrame([(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 1), (5, 1, 2), (6, 1, 3)], "x int, y int, same int")
+    got = {r["feature"]: r for r in correlation.anova_f(df, ["x", "same"], "y", k=1).collect()}
+    assert got["x"]["score"] == pytest.approx(13.5) and got["x"]["selected"]
+    assert got["x"]["p_value"] == pytest.approx(0.021312, abs=1e-5)
+    assert got["same"]["score"] == pytest.approx(0.0, abs=1e-12)
 
 
 def test_kendall_matches_pairwise_comparison(spark, medium):

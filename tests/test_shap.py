@@ -80,3 +80,12 @@ def test_importance_and_waterfall(spark, medium):
         assert ranks == list(range(1, len(ranks) + 1))
     wf = models.shap_waterfall(spark, medium).limit(200).collect()
     assert all(1 <= r["position"] <= 15 for r in wf)
+
+
+def test_summary_scales_the_values_of_the_best_features(spark):
+    # Made-up values of two features, of which only the stronger is asked for.
+    long = spark.createDataFrame([(1, 7, "a", 2.0, 0.5), (1, 8, "a", 6.0, -0.5), (1, 7, "b", 1.0, 0.1), (1, 8, "b", 3.0, 0.1)],
+                                 "model_id long, id long, feature string, value double, shap double")
+    got = H.shap_summary(long, H.shap_importance(long), ["id"], top_n=1).orderBy("id").collect()
+    assert [(r.id, r.feature, r.shap) for r in got] == [(7, "a", 0.5), (8, "a", -0.5)]
+    assert [r.value_scaled for r in got] == pytest.approx([0.0, 1.0])

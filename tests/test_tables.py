@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from featurelens.operators.sampling import sample_rows
 from featurelens.plans import tables, tables_sql
 from tests.oracle import assert_matches, duck
 
@@ -114,3 +115,11 @@ def test_approximate_profiles_within_bounds(spark, medium):
             assert at > 0
             # Some position of the returned value is within 1% of n of the exact rank.
             assert below - 0.01 * n <= p * n <= below + at + 0.01 * n
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(200).selectExpr("id", "id % 7 AS v")
+    got = [sorted(r.id for r in sample_rows(df, 20).collect()) for df in (rows.coalesce(1), rows.repartition(5))]
+    assert got[0] == got[1] and len(set(got[0])) == 20
+    assert sample_rows(rows, 500).count() == 200
+    assert sorted(r.id for r in sample_rows(rows, 20, seed=1).collect()) != got[0]
