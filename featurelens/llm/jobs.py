@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelens.llm import byte_bpe, katz, licences, mixing, multi_index, quality_gam, quality_rules, reshard, simhash, url_filter
+from featurelens.llm import byte_bpe, katz, licences, mixing, multi_index, quality_gam, quality_rules, reshard, simhash, url_filter, word_bpe
 from featurelens.llm.url_filter import Rule
 from featurelens.session import read_table
 
@@ -53,6 +53,12 @@ def tokenise(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.check_round_trip(read_table(spark, folder, "documents"), byte_ranks())
 
 
+def tokenise_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with the vocabulary that marks word ends."""
+    vocabulary = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return word_bpe.check_round_trip(read_table(spark, folder, "documents"), vocabulary)
+
+
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality."""
     return quality_gam.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
