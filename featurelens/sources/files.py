@@ -1,8 +1,8 @@
 """Load a dataset from files on shared storage, choosing the reader by extension.
 
-* ``.csv``: header row, quoted fields with doubled quotes and line breaks. Each file is
-  checked for valid UTF-8 (else read as Latin-1) with one ``binaryFile`` scan; files of one
-  encoding are read together by Spark's CSV reader. Missing-value tokens become NULL, then
+* ``.csv``: header row, quoted fields with doubled quotes and line breaks. One scan by lines
+  tells each file's header and whether it is valid UTF-8 (else it is read as Latin-1); files
+  that agree in both are read together by Spark's CSV reader. Missing-value tokens become NULL, then
   each column takes the narrowest of bigint, double or string that all its values fit,
   decided by one aggregation of ``try_cast`` failures.
 * ``.json``: an array of records per file (multi-line JSON); column-layout documents
@@ -10,6 +10,8 @@
 * ``.parquet``: read as is.
 * ``.xlsx``: first sheet, header in row 1, parsed per file in ``mapInPandas``; cells are
   strings and are typed like CSV values.
+
+A file that cannot be read ends the load with an error that names it; none is skipped.
 """
 
 from __future__ import annotations
@@ -58,20 +60,28 @@ def infer_types(df: DataFrame, tokens: list[str] = NULL_TOKENS) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """CSV files with per-file encoding detection and inferred column types."""
-    probe = (spark.read.format("binaryFile").load(paths)
-             .select("path", F.expr("is_valid_utf8(content)").alias("utf8")).collect())
-    groups: dict[str, list[str]] = {}
+    """CSV files with per-file encoding detection and inferred column types.
+
+    Columns are matched by name, whatever their order in each file: files with the same first
+    line and encoding are read together, and the results are joined by column name. A record
+    whose length differs from its header ends the load with an error.
+    """
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    probe = (lines.groupBy("file_path")
+             .agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+                  F.first(F.when(F.col("file_block_start") == 0, F.col("value")), ignorenulls=True).alias("header")).collect())
+    groups: dict[tuple[str, str], list[str]] = {}
     for r in probe:
-        groups.setdefault("UTF-8" if r["utf8"] else "ISO-8859-1", []).append(r["path"])
-    parts = [spark.read.option("header", True).option("multiLine", True)
-             .option("escape", '"').option("encoding", enc).option("inferSchema", False)
-             .csv(files) for enc, files in sorted(groups.items())]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p, allowMissingColumns=True)
-    bom = "﻿"
-    df = df.select(*[K.col(c).alias(c.lstrip(bom)) for c in df.columns])
+        groups.setdefault(("UTF-8" if r["utf8"] else "ISO-8859-1", r["header"]), []).append(r["file_path"])
+    if not groups:
+        raise ValueError("no CSV file with a header row")
+    bom = "\ufeff"
+    df = None
+    for (encoding, _), files in sorted(groups.items()):
+        part = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("encoding", encoding).option("inferSchema", False).option("mode", "FAILFAST").csv(files))
+        part = part.select(*[K.col(c).alias(c.lstrip(bom)) for c in part.columns])
+        df = part if df is None else df.unionByName(part, allowMissingColumns=True)
     return infer_types(df)
 
 
@@ -84,11 +94,14 @@ def read_json(spark: SparkSession, paths: list[str]) -> DataFrame:
             .select(F.input_file_name().alias("path"), F.trim("value").alias("v")))
     layouts = {r["path"]: r["first"] for r in
                text.select("path", F.substring("v", 1, 1).alias("first")).collect()}
+    unreadable = sorted(p for p, c in layouts.items() if c not in ("[", "{"))
+    if unreadable:
+        raise ValueError(f"neither a JSON array nor an object: {', '.join(unreadable)}")
     array_files = [p for p, c in layouts.items() if c == "["]
     column_files = [p for p, c in layouts.items() if c == "{"]
     parts = []
     if array_files:
-        parts.append(spark.read.option("multiLine", True).json(array_files))
+        parts.append(spark.read.option("multiLine", True).option("mode", "FAILFAST").json(array_files))
     if column_files:
         as_map = F.from_json("v", T.MapType(T.StringType(),
                                             T.MapType(T.StringType(), T.StringType())))
@@ -109,26 +122,27 @@ def read_json(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _xlsx_rows(batches):
-    from featurelens.sources.uploads import Rejected, parse_xlsx_cells
+    from featurelens.sources.untyped import read_table
+    from featurelens.sources.uploads import Rejected
 
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                for row, cells in parse_xlsx_cells(content):
-                    out.append((path, row, cells))
-            except Rejected:
-                continue
-        yield pd.DataFrame(out, columns=["path", "row", "cells"])
+                out += [(path, None, row, cells) for row, cells in read_table(path, content)[1]]
+            except Rejected as exc:
+                out.append((path, str(exc), None, None))
+        yield pd.DataFrame(out, columns=["path", "reason", "row", "cells"]).astype({"row": "Int64"})
 
 
 def read_workbooks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """First sheet of each workbook, row 1 as header; cells typed like CSV values."""
     ensure_importable(spark)
-    schema = T.StructType([T.StructField("path", T.StringType()),
-                           T.StructField("row", T.LongType()),
-                           T.StructField("cells", T.MapType(T.StringType(), T.StringType()))])
-    cells = spark.read.format("binaryFile").load(paths).mapInPandas(_xlsx_rows, schema)
+    cells = spark.read.format("binaryFile").load(paths).mapInPandas(
+        _xlsx_rows, "path string, reason string, row long, cells map<string, string>")
+    unreadable = cells.where("reason is not null").select("path", "reason").take(20)
+    if unreadable:
+        raise ValueError("unreadable workbooks: " + ", ".join(f"{r.path} ({r.reason})" for r in unreadable))
     names = [r[0] for r in cells.select(F.explode(F.map_keys("cells"))).distinct()
              .orderBy(F.col("col")).collect()]
     wide = cells.select(*[F.col("cells")[n].alias(n) for n in names])

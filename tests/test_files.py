@@ -51,3 +51,20 @@ def test_workbook_and_unknown_extension(spark, folder):
     assert rows == [(1, "one"), (2, None)]
     with pytest.raises(ValueError):
         load_dataset(spark, [os.path.join(folder, "x.xls")])
+
+
+def test_csv_columns_are_matched_by_name(spark, folder):
+    a = _write(folder, "order_a.csv", b"x,y\n1,p\n")
+    b = _write(folder, "order_b.csv", b"y,x\nq,2\n")
+    assert sorted((r["x"], r["y"]) for r in load_dataset(spark, [a, b]).collect()) == [(1, "p"), (2, "q")]
+
+
+def test_unreadable_files_are_named(spark, folder):
+    good = _write(folder, "good.json", b'[{"x": 1}]')
+    bad = _write(folder, "bad.json", b"x = 1")
+    with pytest.raises(ValueError, match="bad.json"):
+        load_dataset(spark, [good, bad])
+    good = _write(folder, "good.xlsx", _xlsx([["k"], [1]]))
+    bad = _write(folder, "bad.xlsx", b"no workbook")
+    with pytest.raises(ValueError, match="bad.xlsx"):
+        load_dataset(spark, [good, bad])
