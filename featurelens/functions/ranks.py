@@ -63,16 +63,18 @@ def _bucketed(df: DataFrame, key: str, value: str, buckets: int | None) -> DataF
 
 
 def running_counts(df: DataFrame, key: str, order: list[str], count: str | None = None,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, along: Column | None = None) -> DataFrame:
     """Add ``_before``: the total ``count`` of rows of the same ``key`` that sort before.
 
-    ``order`` lists the sort columns; the first one must be numeric and is used to cut
+    ``order`` lists the sort columns. Ranges are cut by the number ``along``, which must never
+    fall along that order; by default it is the first sort column. Where many rows share their
+    first value, let ``along`` depend on the later ones too, so that they spread over several
     ranges. Rows must be unique in ``(key, *order)``: reduce to value counts first and pass
     the multiplicity as ``count`` (1 per row when omitted). The result is exact.
     """
     weight = F.col(count) if count else F.lit(1)
-    first = order[0]
-    bucketed = _bucketed(df, key, first, buckets).withColumn("_w", weight.cast("long"))
+    cut = df.withColumn("_along", (F.col(order[0]) if along is None else along).cast("double"))
+    bucketed = _bucketed(cut, key, "_along", buckets).drop("_along").withColumn("_w", weight.cast("long"))
     totals = bucketed.groupBy(key, "_bucket").agg(F.sum("_w").alias("_bt"))
     lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

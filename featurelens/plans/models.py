@@ -145,6 +145,12 @@ def mutual_info_regression(spark: SparkSession, base: str) -> DataFrame:
     return M.mutual_info_regression(prepared, feats, "fare")
 
 
+def mutual_info_regression_exact(spark: SparkSession, base: str) -> DataFrame:
+    """The same over all passengers at once: the yardstick for the blockwise scores."""
+    model, prepared = prepared_passengers(spark, base)
+    return M.mutual_info_regression_exact(prepared, [f for f in model.features if f != "fare"], "fare")
+
+
 # ---------------------------------------------------------------------------------------
 # Whole analyses
 # ---------------------------------------------------------------------------------------

@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featurelens.functions import ranks
 from featurelens.operators import analysis as A
 from featurelens.operators.scoring import mutual_info as M
+from featurelens.operators.scoring import neighbours
 from featurelens.operators.scoring import trees as TR
 from featurelens.plans import models
 
@@ -87,6 +89,38 @@ def test_mutual_info_regression_single_block_is_exact(spark, planted):
     assert got["b"] == pytest.approx(_ksg(b, t), rel=1e-6, abs=1e-6)
 
 
+def test_mutual_info_regression_exact_has_no_blocks(spark, planted, monkeypatch):
+    df, a, b, _ = planted
+    monkeypatch.setattr(neighbours, "CELL_ROWS", (40, 40))  # many cells, so most rows ask others
+    t = np.array([r["t"] for r in df.select("t").collect()])
+    got = {r["feature"]: r["mi_score"] for r in M.mutual_info_regression_exact(df, ["a", "b"], "t").collect()}
+    assert got["a"] == pytest.approx(_ksg(a, t), abs=1e-5)
+    assert got["b"] == pytest.approx(_ksg(b, t), abs=1e-5)
+    assert M.mutual_info_regression_exact(df.limit(4), ["a"], "t").first()["mi_score"] == 0
+
+
+def test_neighbours_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", (50, 50))
+    rng = np.random.default_rng(4)
+    planes = {"ties": np.stack([rng.integers(0, 3, 900), rng.integers(0, 40, 900)], 1),
+              "outliers": np.concatenate([rng.integers(0, 10**6, (700, 2)), rng.integers(0, 10**12, (20, 2))]), "few": np.array([[1, 2], [3, 4]])}
+    rows = [(p, i, int(x), int(y)) for p, xy in planes.items() for i, (x, y) in enumerate(xy)]
+    found = {(r.plane, r.id): r.distance for r in neighbours.kth_distance(spark.createDataFrame(rows, "plane string, id long, x long, y long"), 5).collect()}
+    for p, xy in planes.items():
+        d = np.sort(np.abs(xy[:, None] - xy[None]).max(axis=2), axis=1)
+        assert [found[p, i] for i in range(len(xy))] == (d[:, 5].tolist() if len(xy) > 5 else [neighbours.FAR] * len(xy))
+
+
+def test_a_yes_no_feature_spreads_over_many_ranges(spark):
+    # Whole values with tie-breaks between them, as the estimator makes them.
+    rows = spark.range(200_000).selectExpr("'f' as feature", "cast(id % 2 as double) as v", "rand(1) - 0.5 as t", "id as _rid")
+    cut = rows.withColumn("along", M._along())
+    sizes = [r["count"] for r in ranks._bucketed(cut, "feature", "along", None).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 10_000
+    counted = ranks.running_counts(rows, "feature", ["v", "t", "_rid"], along=M._along())
+    assert counted.select(F.sum("_before"), F.max("_before")).first()[:] == (sum(range(200_000)), 199_999)
+
+
 def test_tree_laws(spark, small):
     rf = models.forest_importance(spark, small).collect()
     assert sum(r["importance"] for r in rf) == pytest.approx(1.0, abs=1e-9)
