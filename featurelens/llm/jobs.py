@@ -18,8 +18,6 @@ from featurelens.session import read_table
 URL_RULES = (Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/"),
              Rule("block", "net/es/"), Rule("block", "net/fr/"))
 SHARDS = 24
-#: The largest source is turned down to a fifth of the corpus; all others share the rest by size.
-SOURCE_WEIGHTS, OTHER_SOURCES = {"src0": 0.2}, 0.8
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -87,5 +85,6 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents repeated to the wanted source weights, in random order."""
-    return mixing.mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, OTHER_SOURCES)
+    """The documents repeated so that large sources weigh less and small ones more, in random order."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix(docs, *mixing.balanced_weights(docs))

@@ -31,6 +31,21 @@ OVERHEAD = 8
 STEP, TERMS = 16.0, 80
 
 
+def balanced_weights(docs: DataFrame, power: float = 0.5, named: int = 100) -> tuple[dict[str, float], float]:
+    """Target weights that lift small sources: each share grows with the source's size to ``power``.
+
+    Returns the weights of the ``named`` largest sources and one weight for all others together,
+    null sources included, which keep their proportions among each other.
+    """
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("double")
+    sizes = docs.groupBy("source").agg(size.alias("bytes")).cache()
+    largest = sizes.where("source is not null").orderBy(F.desc("bytes"), "source").limit(named).collect()
+    rest = (sizes.agg(F.sum("bytes")).first()[0] or 0.0) - sum(r["bytes"] for r in largest)
+    sizes.unpersist()
+    shares = [r["bytes"] ** power for r in largest] + [max(rest, 0.0) ** power]
+    return {r["source"]: s / sum(shares) for r, s in zip(largest, shares)}, shares[-1] / (sum(shares) or 1.0)
+
+
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float], other: float, size: float = 1.0) -> DataFrame:
     """Per group of sources, its mean repetition rate: (_group, rate), one row for each weight at most and one more.
 

@@ -156,7 +156,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     chosen = (labels.select("doc_id", F.col("quality").alias("_good")).where(~held_out() & F.col("_good").isNotNull())
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = map_texts(known, lambda texts: {"x": [measure(t) for t in texts]}, "x array<double>", keep=("doc_id", "_good")).orderBy("doc_id", "x").toPandas()
+    measured = map_texts(known, lambda texts: {"x": [measure(t) for t in texts]}, "x array<double>", keep=("doc_id", "_good"))
+    # However often an id comes, it counts once, so no more than ``SAMPLE`` rows are collected.
+    rows = measured.groupBy("doc_id", "_good").agg(F.min("x").alias("x")).orderBy("doc_id").toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(MEASURES))
     return fit_additive(x, rows["_good"].to_numpy(dtype=float))
 
@@ -172,9 +174,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
                                                  (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """The documents with a score of at least 0.5, with all their columns unchanged."""
-    model = fit(docs, labels)
     predict = F.pandas_udf(lambda texts: _scores(model, texts), "double")
     return docs.where(predict(F.col("text").cast("string")) >= 0.5)
 

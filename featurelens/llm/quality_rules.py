@@ -24,24 +24,23 @@ from pyspark.sql import functions as F
 from featurelens.llm.expressions import bind, total, words
 
 BUCKETS = 10_000
-#: Documents whose ids the trusted multinomial is counted from, at most.
-TRUSTED_SAMPLE = 20_000
+#: Counts that every bucket has besides its own, at the rate of the whole corpus.
+PRIOR = 5.0
 #: Mean log ratio from which a text is kept.
-THRESHOLD = -0.1
+THRESHOLD = -0.05
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_SAMPLE) -> DataFrame:
-    """Ids of at most ``limit`` documents labelled as good, chosen by hash."""
-    return (labels.where(F.col("quality") == 1).select("doc_id").where("doc_id is not null").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.where(F.col("quality") == 1).select("doc_id").where("doc_id is not null").distinct()
 
 
 def _word_pairs(text: Column) -> Column:
     """Each word with the word after it (null after the last), as structs ``a``, ``b``."""
-    return bind(words(text), lambda w: F.arrays_zip(w.alias("a"), F.slice(w, 2, 2**31 - 1).alias("b")))
+    return bind(words(text), lambda w: F.arrays_zip(w.alias("a"), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))).alias("b")))
 
 
 def _bucket(value: Column) -> Column:
@@ -51,24 +50,22 @@ def _bucket(value: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket, log of its share in trusted texts over its share in all texts.
 
-    ``trusted`` holds at most ``TRUSTED_SAMPLE`` ids, so it is broadcast; the corpus side
-    counts every document. Half a count is added everywhere.
+    ``trusted`` holds distinct ids of trusted documents. Both sides count every document they
+    have. ``PRIOR`` counts at the corpus's own rate keep n-grams that are merely rare near 0, so a
+    good text isn't punished for words of its own. Spark broadcasts the ids only if they are few.
     """
     ids = trusted.select(F.col("doc_id").alias("_trusted_id"))
     one, next_one = F.xxhash64("w.a"), F.xxhash64("w.b")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_trusted_id"), "left")
+    rows = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_trusted_id"), "left")
             .select(F.col("_trusted_id").isNotNull().cast("long").alias("good"), F.explode(_word_pairs(F.col("text"))).alias("w"))
             .select("good", F.explode(F.array(one, F.when(F.col("w.b").isNotNull(), F.xxhash64(one, next_one)))).alias("gram"))
             .where("gram is not null").select("good", _bucket(F.col("gram")).alias("bucket")))
     counts = rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good")).collect()
-    good, raw = [0.5] * BUCKETS, [0.5] * BUCKETS
+    good, raw = sum(r["good"] for r in counts), sum(r["raw"] for r in counts)
+    ratios = [0.0] * BUCKETS
     for r in counts:
-        good[r["bucket"]] += r["good"]
-        raw[r["bucket"]] += r["raw"]
-    if sum(good) == 0.5 * BUCKETS:
-        return [0.0] * BUCKETS
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + shift for g, r in zip(good, raw)]
+        ratios[r["bucket"]] = math.log((r["good"] + PRIOR) / (r["raw"] * good / raw + PRIOR))
+    return ratios
 
 
 def _join(hashes: Column, apart: int) -> Column:

@@ -63,10 +63,6 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return map_texts(docs, lambda texts: {"fingerprint": [fingerprint(t) for t in texts]}, "fingerprint long")
 
 
-def _variants(prints: DataFrame, masks: list[int], name: str):
-    return F.explode(F.transform(F.array(*map(F.lit, masks)), lambda m: F.col(name).bitwiseXOR(m)))
-
-
 def _with_possible_partner(prints: DataFrame) -> DataFrame:
     """Fingerprints with a half that another one has too, or has with one bit flipped."""
     upper = F.shiftrightunsigned("fingerprint", 32)
@@ -83,7 +79,9 @@ def _with_possible_partner(prints: DataFrame) -> DataFrame:
 def links(prints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within three bits of each other."""
     masks = F.explode(F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(m in NEAR[:65]).alias("near")) for m in NEAR + FAR)))
-    variants = (_with_possible_partner(prints).select("fingerprint", masks.alias("m"))
+    # Each fingerprint grows to a thousand variants, so few small partitions would hold all the work.
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (_with_possible_partner(prints).repartition(spread, "fingerprint").select("fingerprint", masks.alias("m"))
                 .select(F.col("fingerprint").bitwiseXOR(F.col("m.mask")).alias("variant"), "fingerprint", "m.near"))
     centre = F.min(F.when(F.col("near"), F.col("fingerprint"))).over(Window.partitionBy("variant"))
     return (variants.select("fingerprint", centre.alias("centre")).where("centre <> fingerprint")

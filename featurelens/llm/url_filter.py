@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from featurelens.llm.expressions import bind, total
 
-#: Labelled URLs that the trees are fitted on, at most; chosen by hash.
+#: Different labelled URLs that the trees are fitted on, at most; chosen by hash. Suffixes are counted over all.
 SAMPLE = 20_000
 TREES, DEPTH = 20, 4
 #: URLs that a suffix counts besides its own, at the overall share of blocked ones.
@@ -88,30 +88,32 @@ def _suffixes() -> dict[str, Column]:
 def fit(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Learns from (url, blocked 0 or 1); returns a function that adds ``verdict`` to rows with url, host and path.
 
-    At most ``SAMPLE`` labelled URLs are used, so the tables of suffixes are bounded too and are broadcast.
+    The share of blocked URLs is counted for every host suffix that any labelled URL has. The trees
+    are fitted on at most ``SAMPLE`` different URLs; one with both labels takes the commoner.
     """
-    known = (labelled.where("blocked IS NOT NULL")
-             .select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("blocked"))
-             .orderBy(F.xxhash64("url"), "url", "blocked").limit(SAMPLE).cache())
+    known = labelled.where("blocked IS NOT NULL").select(
+        "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("blocked"))
     n, blocked = known.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     if blocked in (0, n):
-        known.unpersist()
         return lambda rows: rows.withColumn("verdict", F.lit("block" if n and blocked else "allow"))
     mean = blocked / n
-    shares = {name: known.groupBy(c.alias("_suffix")).agg(
-        ((F.sum("blocked") + PRIOR * mean) / (F.count("*") + PRIOR)).alias(f"{name}_blocked")).cache() for name, c in _suffixes().items()}
+    levels = F.explode(F.array(*(F.struct(F.lit(name).alias("level"), c.alias("_suffix")) for name, c in _suffixes().items())))
+    counted = (known.select(levels.alias("s"), "blocked").groupBy("s.level", "s._suffix")
+               .agg(((F.sum("blocked") + PRIOR * mean) / (F.count("*") + PRIOR)).alias("share")).cache())
+    shares = {name: counted.where(F.col("level") == name).select("_suffix", F.col("share").alias(f"{name}_blocked")) for name in _suffixes()}
     names = [*_features(), *(f"{name}_blocked" for name in shares)]
 
     def prepare(rows: DataFrame) -> DataFrame:
         rows = rows.withColumns(_features())
         for name, c in _suffixes().items():
-            rows = rows.join(F.broadcast(shares[name]), c == F.col("_suffix"), "left").drop("_suffix")
+            rows = rows.join(shares[name], c == F.col("_suffix"), "left").drop("_suffix")
         return VectorAssembler(inputCols=names, outputCol="features").transform(rows.fillna(mean, [f"{name}_blocked" for name in shares]))
 
-    training = prepare(known).select("features", "blocked").cache()
+    sample = (known.groupBy("url", "host", "path").agg((F.avg("blocked") >= 0.5).cast("double").alias("blocked"))
+              .orderBy(F.xxhash64("url"), "url").limit(SAMPLE))
+    training = prepare(sample).select("features", "blocked").cache()
     model = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=0, cacheNodeIds=False).fit(training)
     training.unpersist()
-    known.unpersist()
     return lambda rows: model.transform(prepare(rows)).withColumn(
         "verdict", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
 

@@ -173,6 +173,14 @@ def test_mixing_hits_the_target_shares(spark):
     assert mixing.mix(docs, {"b": 0.5}, 0.5).exceptAll(mixed).count() == 0
 
 
+def test_balanced_weights_lift_small_sources(spark):
+    rows = [(i, "x" * 92, s) for i, s in enumerate(["a"] * 6400 + ["b"] * 100 + ["c"] * 9 + [None] * 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights, other = mixing.balanced_weights(docs, named=2)  # c and the null source share one weight
+    assert {k: round(v * 94 / 80, 6) for k, v in weights.items()} == {"a": 1.0, "b": 0.125} and math.isclose(other, 4 / 94)
+    assert mixing.balanced_weights(docs.limit(0)) == ({}, 0.0)
+
+
 def test_mixing_rates_of_any_size_and_odd_rows(spark, odd, nothing):
     docs = spark.createDataFrame([(i, "x" * 92, "a" if i else "b") for i in range(1000)], "doc_id long, text string, source string")
     assert abs(mixing.mix(docs, {"b": 0.5}, 0.5).where("source = 'b'").count() - 500) < 120

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -67,7 +69,7 @@ def test_classifier_scores_every_row(odd, nothing, labels, no_labels):
     assert len(found) == odd.count() and all(0 <= r.score <= 1 for r in found)
     assert quality_gam.judge(nothing, labels).count() == 0
     assert {r.score for r in quality_gam.judge(odd, no_labels).collect()} == {0.5}
-    assert quality_gam.keep_good(odd, labels).columns == odd.columns
+    assert quality_gam.keep_good(odd, quality_gam.fit(odd, labels)).columns == odd.columns
 
 
 def test_classifier_on_held_out_documents(spark, medium):
@@ -76,6 +78,27 @@ def test_classifier_on_held_out_documents(spark, medium):
     assert np.mean([r.predicted == r.quality for r in held]) > 0.95
 
 
+def test_quality_score_is_the_mean_log_ratio(spark):
+    docs = [(1, "a b c a b"), (2, "b b x"), (3, "x y"), (4, None), (5, "c")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    grams = {i: (w := (t or "").split()) + list(zip(w, w[1:])) for i, t in docs}
+    ratios = quality_rules.log_ratios(table, spark.createDataFrame([(1,), (5,)], "doc_id long"))
+    raw, good = Counter(g for i in grams for g in grams[i]), Counter(g for i in (1, 5) for g in grams[i])
+    share, prior = sum(good.values()) / sum(raw.values()), quality_rules.PRIOR
+    ratio = lambda g: math.log((good[g] + prior) / (raw[g] * share + prior))
+    for r in quality_rules.judge(table, ratios).collect():  # no two of these n-grams share a bucket
+        assert abs(r.score - sum(map(ratio, grams[r.doc_id])) / max(1, len(grams[r.doc_id]))) < 1e-4
+
+
+def test_suffixes_count_beyond_the_fitted_urls(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE", 60)
+    # Made-up hosts: only the domain tells good from bad, and most domains are outside the sample.
+    urls = [(f"http://h{j}.d{i}.org/p{j}", i % 2) for i in range(100) for j in range(30)] + [("http://h1.d1.org/copy", 1)] * 3000
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    found = url_filter.judge(pages, [Rule("allow", "com/")], spark.createDataFrame(urls, "url string, blocked int")).collect()
+    assert np.mean([(r.verdict == "block") == bool(urls[r.page_id][1]) for r in found]) > 0.99
+
+
 def casinos(pages):
     """Made-up labels: URLs with ``casino`` are blocked."""
     return pages.select("url", F.contains("url", F.lit("casino")).cast("int").alias("blocked"))
