@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. ``run`` writes each result
 to the shared folder as Parquet and hands it to the next stage, so a lost executor never costs
 more than one stage. ``folder`` holds the ``labels`` that the two quality stages learn from.
+
+An empty table passes through all stages. Null, empty and very short texts fail the quality
+rules; what the later stages do with odd rows stands in their modules.
 """
 
 from __future__ import annotations
@@ -20,8 +23,12 @@ def drop_unlike_trusted(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier takes for good ones."""
-    return quality_gam.keep_good(docs, read_table(spark, folder, "labels"))
+    """Documents that the quality classifier takes for good ones.
+
+    It learns from all documents: among those that passed the rules, hardly any bad example is left.
+    """
+    model = quality_gam.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return quality_gam.keep_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated to the target weights of their sources, in random order."""
-    return mixing.mix(docs, jobs.SOURCE_WEIGHTS, jobs.OTHER_SOURCES).select(docs.columns)
+    return mixing.mix(docs, *mixing.balanced_weights(docs)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
