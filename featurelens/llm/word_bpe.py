@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,6 +32,8 @@ from featurelens.llm.texts import map_texts
 #: Stands for the end of a word; no symbol of the vocabulary uses it.
 END = "\n"
 NEVER = 1 << 40
+#: White space that bytes are not split at, but that may separate words.
+OTHER_SPACE = re.compile(r"[^\S\n]")
 #: Words, and pairs of neighbours, that each worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
@@ -71,6 +75,7 @@ class Encoder:
             self.matches.add_word(symbols, (i, len(symbols)))
         self.matches.make_automaton()
         self.apart: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, list[int]] = {}
         self.known: dict[bytes, tuple[int, ...]] = {}
 
     def stay_apart(self, left: int, right: int, until: int = NEVER) -> bool:
@@ -111,27 +116,49 @@ class Encoder:
             at -= lengths[at]
         return found[::-1]
 
+    def encode_known(self, word: str) -> list[int]:
+        """The same, remembered: many pieces share a word and differ in case or punctuation."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = self.encode_word(word)
+        return ids
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of text without white space, special tokens included."""
         found, rest = [], piece.decode()
         while rest:
             at, special = min(((rest.find(s), s) for s in self.special if s in rest), default=(len(rest), ""))
             for word, _ in self.split(self.normalise(rest[:at])):
-                found += self.encode_word(word)
+                found += self.encode_known(word)
             found += [self.special[special]] if special else []
             rest = rest[at + len(special):]
         return tuple(found)
 
+    def encode_pieces(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of several pieces, normalised and split together where that cannot mix them up."""
+        joined = b"\n".join(pieces).decode()
+        if OTHER_SPACE.search(joined) or any(s in joined for s in self.special):
+            return [self.encode_piece(p) for p in pieces]
+        text = self.normalise(joined)
+        sizes = iter(map(len, text.split(" ")))
+        found, end = [[]], next(sizes)
+        for word, (start, _) in self.split(text):
+            while start > end:
+                found.append([])
+                end += 1 + next(sizes)
+            found[-1] += self.encode_known(word)
+        return [*map(tuple, found)]
+
     def encode(self, text: bytes) -> list[int]:
         """Token ids of a text. No token spans white space, so the pieces between are encoded once each."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if len(self.apart) > REMEMBERED:
-            self.apart = {}
+        for memory in (self.known, self.words, self.apart):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         known, pieces = self.known, text.split()
-        for piece in set(pieces).difference(known):
-            known[piece] = self.encode_piece(piece)
-        return [i for piece in pieces for i in known[piece]]
+        new = [*set(pieces).difference(known)]
+        if new:
+            known.update(zip(new, self.encode_pieces(new)))
+        return [*chain.from_iterable(map(known.__getitem__, pieces))]
 
     def decode(self, ids: list[int]) -> bytes:
         """The tokens as the vocabulary writes them, separated by spaces."""
