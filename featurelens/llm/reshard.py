@@ -110,12 +110,15 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int) -> DataFrame:
     read from where they are.
     """
     spark = docs.sparkSession
-    made = ("shard", "slot", "row_bytes", "old_shard", "block")
+    made = ("shard", "slot", "row_bytes", "old_shard")
+    # Columns needed on the way start with more underscores than any column of ``docs``.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    in_block, first_slot, file, moved = (mark + name for name in ("block", "first_slot", "file", "changed"))
     rows = docs.select(*(docs[c] for c in docs.columns if c.lower() not in made), old_shard.cast("int").alias("old_shard"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int").alias("block"), row_size(docs["text"]).alias("row_bytes"))
-    found = rows.groupBy("old_shard", "block").agg(F.sum("row_bytes").alias("bytes"), F.count("*").alias("n")).collect()
-    blocks = {(r["old_shard"], r["block"]): r["bytes"] for r in found}
-    counts = {(r["old_shard"], r["block"]): r["n"] for r in found}
+                       F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int").alias(in_block), row_size(docs["text"]).alias("row_bytes"))
+    found = rows.groupBy("old_shard", in_block).agg(F.sum("row_bytes").alias("bytes"), F.count("*").alias("n")).collect()
+    blocks = {(r["old_shard"], r[in_block]): r["bytes"] for r in found}
+    counts = {(r["old_shard"], r[in_block]): r["n"] for r in found}
     every = sum(blocks.values())
     placed = deal_blocks(blocks, [every * (s + 1) // shards - every * s // shards for s in range(shards)])
 
@@ -125,13 +128,14 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int) -> DataFrame:
         table.append((old, block, new, first[new], filled[new] // FILE_BYTES, new in changed))
         first[new] += counts[old, block]
         filled[new] += blocks[old, block]
-    places = F.broadcast(spark.createDataFrame(table, "old_shard int, block int, shard int, first_slot long, file int, changed boolean"))
+    places = F.broadcast(spark.createDataFrame(
+        table, f"old_shard int, {in_block} int, shard int, {first_slot} long, {file} int, {moved} boolean"))
 
-    dealt = rows.join(places, ["old_shard", "block"])
+    dealt = rows.join(places, ["old_shard", in_block])
     path = new_job_dir(spark, "shards")
-    dealt.where("changed").drop("changed").repartition("shard", "file").drop("file").write.partitionBy("shard").parquet(path)
-    whole = spark.read.schema(dealt.drop("changed", "file").schema).parquet(path)
+    dealt.where(F.col(moved)).drop(moved).repartition("shard", file).drop(file).write.partitionBy("shard").parquet(path)
+    whole = spark.read.schema(dealt.drop(moved, file).schema).parquet(path)
     if any(new not in changed for new in placed.values()):
-        whole = whole.unionByName(dealt.where("not changed").drop("changed", "file"))
-    in_block = Window.partitionBy("old_shard", "block").orderBy("doc_id", "row_bytes")
-    return whole.withColumn("slot", F.col("first_slot") + F.row_number().over(in_block) - 1).drop("first_slot", "block")
+        whole = whole.unionByName(dealt.where(~F.col(moved)).drop(moved, file))
+    order = Window.partitionBy("old_shard", in_block).orderBy("doc_id", "row_bytes")
+    return whole.withColumn("slot", F.col(first_slot) + F.row_number().over(order) - 1).drop(first_slot, in_block)

@@ -40,6 +40,14 @@ def test_reshard_keeps_every_row(odd, nothing):
     assert reshard.reshard(nothing, old, 4).count() == 0
 
 
+def test_reshard_takes_any_column_name(odd):
+    names = ["file", "changed", "first_slot", "block", "_block", "n", "bytes"]
+    docs = odd.select("doc_id", "text", *(F.lit(i).alias(n) for i, n in enumerate(names)))
+    found = reshard.reshard(docs, F.coalesce(F.pmod("doc_id", F.lit(3)), F.lit(0)), 4)
+    assert found.select(*names).distinct().collect() == [tuple(range(len(names)))]
+    assert set(found.columns) == {*docs.columns, "shard", "slot", "row_bytes", "old_shard"}
+
+
 def test_reshard_leaves_full_shards_alone(spark):
     docs = spark.createDataFrame([(i, "x" * 92, i % 4) for i in range(400)], "doc_id long, text string, at int")
     found = reshard.reshard(docs, F.when(F.col("at") == 3, 2).otherwise(F.col("at")), 4)
