@@ -23,23 +23,18 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return runs, C.current_scores(scores, runs)
 
 
-def upsert_method_scores(spark: SparkSession, base: str) -> DataFrame:
+def upsert_method_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge all submissions, batch by batch in arrival order, into a keyed score table.
 
-    Submissions arrive in calendar-month batches; each batch is merged into the persistent
-    table, and the last batch is merged a second time to show that a replay changes nothing.
+    Submissions arrive in calendar-month batches. With ``out`` naming the folder of an earlier
+    call, the merge goes on with that table, and submissions it already holds are not written again.
     """
     runs = read_table(spark, base, "analysis_runs")
     scores = read_table(spark, base, "method_scores")
-    store = ScoreStore(spark, new_job_dir(spark, "current_scores"))
+    store = ScoreStore(spark, out or new_job_dir(spark, "current_scores"))
     month = F.date_trunc("month", "scored_at")
-    months = [r[0] for r in scores.select(month.alias("m")).distinct().orderBy("m").collect()]
-    batch = None
-    for m in months:
-        batch = scores.where(month == F.lit(m))
-        store.merge(batch, runs)
-    if batch is not None:
-        store.merge(batch, runs)
+    for row in scores.select(month.alias("m")).distinct().orderBy("m").collect():
+        store.merge(scores.where(month.eqNullSafe(F.lit(row["m"]))), runs)
     return store.read()
 
 
@@ -197,10 +192,11 @@ def run_batch_consensus(spark: SparkSession, runs: DataFrame, scores: DataFrame,
     return spark.read.schema(DECISION_SCHEMA).parquet(out).select(*DECISION_COLUMNS)
 
 
-def batch_consensus_runs(spark: SparkSession, base: str) -> DataFrame:
+def batch_consensus_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Consensus decisions of every run; with the ``out`` of an earlier call, only new runs are worked out."""
     runs = read_table(spark, base, "analysis_runs")
     scores = read_table(spark, base, "method_scores")
-    return run_batch_consensus(spark, runs, scores, new_job_dir(spark, "batch_consensus"))
+    return run_batch_consensus(spark, runs, scores, out or new_job_dir(spark, "batch_consensus"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelens.operators import consensus as C
@@ -17,11 +18,11 @@ SCORE_SCHEMA = T.StructType([
 class ScoreStore:
     """Score submissions below one folder, read as the current score of each key.
 
-    A merge only writes its own batch, reduced to one row per key, so its cost does not grow
-    with the table. Reading folds all batches with the latest-wins rule of
+    A merge appends its batch, reduced to one row per key and without rows that the table
+    already holds. Reading folds all batches with the latest-wins rule of
     :func:`featurelens.operators.consensus.latest_scores`. The rule does not depend on order or
-    repeats, so replaying a batch, or merging batches in any order, gives the same table, and a
-    merge that dies can simply be run again.
+    repeats, so merging batches in any order gives the same table, a replayed batch adds no
+    rows, and a merge that dies can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,4 +34,7 @@ class ScoreStore:
         return C.latest_scores(self.spark.read.schema(SCORE_SCHEMA).parquet(self.path))
 
     def merge(self, batch: DataFrame, runs: DataFrame) -> None:
-        C.latest_scores(C.valid_scores(batch, runs)).write.mode("append").parquet(self.path)
+        new = C.latest_scores(C.valid_scores(batch, runs)).alias("new")
+        held = self.spark.read.schema(SCORE_SCHEMA).parquet(self.path).alias("held")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in SCORE_SCHEMA.names]
+        new.join(held, same, "left_anti").write.mode("append").parquet(self.path)

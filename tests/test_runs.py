@@ -113,3 +113,16 @@ def test_merge_writes_its_own_batch_only(spark, few_runs, tmp_path):
     assert all(f.stat().st_mtime_ns == t for f, t in before.items())
     got = store.read()
     assert got.count() == 18 and got.where("importance = 0.9").count() == 2
+
+
+def test_score_table_and_decisions_go_on_in_the_same_folder(spark, few_runs, tmp_path):
+    scores, decisions = str(tmp_path / "scores"), str(tmp_path / "decisions")
+    first = runs.upsert_method_scores(spark, few_runs, scores).collect()
+    held = spark.read.parquet(scores).count()
+    assert sorted(runs.upsert_method_scores(spark, few_runs, scores).collect()) == sorted(first)
+    assert spark.read.parquet(scores).count() == held == 18
+
+    assert runs.batch_consensus_runs(spark, few_runs, decisions).count() == 9
+    files = set((tmp_path / "decisions").rglob("*.parquet"))
+    assert runs.batch_consensus_runs(spark, few_runs, decisions).count() == 9
+    assert set((tmp_path / "decisions").rglob("*.parquet")) == files

@@ -182,3 +182,19 @@ def test_unreadable_values_reject_the_file_only(spark):
                                   I.UPLOAD_SCHEMA)
     parsed = U.parse_uploads(frame).where("kind = 'file'").join(frame, "file_id").collect()
     assert {r["file_name"]: r["ok"] for r in parsed} == {n: n in ("good.xlsx", "long.csv") for n in files}
+
+
+def test_stream_jobs_go_on_in_the_same_folder(spark, small, tmp_path):
+    halves = {t: spark.read.parquet(f"{small}/{t}.parquet").randomSplit([0.5, 0.5], seed=3) for t in ("upload_files", "passengers")}
+    base, files, profile = (str(tmp_path / n) for n in ("tables", "files", "profile"))
+    for part in range(2):
+        for table, parts in halves.items():
+            parts[part].write.mode("append").parquet(f"{base}/{table}.parquet")
+        for _ in range(2):  # the second call finds nothing new
+            loaded = jobs.stream_upload_ingest(spark, base, files)
+            missing = jobs.streaming_missing_profile(spark, base, profile)
+            whole = jobs.load_uploaded_files(spark, base)
+            assert sorted(map(repr, loaded.collect())) == sorted(map(repr, whole.collect()))
+            assert missing.exceptAll(tables.missing_profile(spark, base)).count() == 0
+    rejected = spark.read.parquet(f"{files}/quarantine")
+    assert rejected.count() == rejected.select("file_id").distinct().count() > 0
