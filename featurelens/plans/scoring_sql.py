@@ -127,3 +127,24 @@ SELECT count(*) AS n,
 FROM (SELECT CASE WHEN isnan(age) THEN NULL ELSE age END AS x,
              CASE WHEN isnan(fare) THEN NULL ELSE fare END AS y FROM passengers)
 WHERE x IS NOT NULL AND y IS NOT NULL"""
+
+SUGGEST_DERIVED_FEATURES = """
+WITH t AS (
+  SELECT row_number() OVER () AS id, CASE churn WHEN 'yes' THEN 1.0 ELSE 0.0 END AS y,
+         COLUMNS('^(tenure_months|monthly_charge|support_calls|m[0-9][0-9])$')::DOUBLE
+  FROM churn_accounts WHERE churn IS NOT NULL),
+cells AS (
+  SELECT id, y, name, x FROM (UNPIVOT t ON COLUMNS(* EXCLUDE (id, y)) INTO NAME name VALUE x) WHERE NOT isnan(x)),
+centred AS (
+  SELECT id, y, name, x - avg(x) OVER (PARTITION BY name) AS x FROM cells
+  QUALIFY min(x) OVER (PARTITION BY name) <> max(x) OVER (PARTITION BY name)),
+single AS (SELECT name, abs(corr(y, x)) AS r FROM centred GROUP BY name),
+pairs AS (
+  SELECT a.name AS column_a, b.name AS column_b, corr(a.y, a.x * b.x) AS r
+  FROM centred a JOIN centred b ON a.id = b.id AND a.name <= b.name GROUP BY ALL)
+SELECT column_a, column_b, p.r AS correlation, greatest(a.r, b.r) AS parent_correlation,
+       abs(p.r) - greatest(a.r, b.r) AS gain,
+       row_number() OVER (ORDER BY abs(p.r) - greatest(a.r, b.r) DESC, column_a, column_b)::INT AS rank
+FROM pairs p JOIN single a ON a.name = column_a JOIN single b ON b.name = column_b
+WHERE p.r IS NOT NULL AND NOT isnan(p.r)
+"""

@@ -7,17 +7,20 @@ predict ``churn``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelens.functions import columns as K
+from featurelens.operators import drift as D
 from featurelens.operators import prepare as P
 from featurelens.operators import profile as R
 from featurelens.session import new_job_dir, read_table
 
 PASSENGER_TARGET = "survived"
 CHURN_TARGET = "churn"
+#: Records from this time on are new to a model fitted on the earlier ones.
+NEW_SINCE = "2026-10-01T00:00:00Z"
 
 
 def passengers(spark: SparkSession, base: str) -> DataFrame:
@@ -275,8 +278,12 @@ def prepare_unencoded(spark: SparkSession, base: str) -> DataFrame:
     return P.fit_preparation(df, PASSENGER_TARGET, encode=False).transform(df)
 
 
+def recorded_before(since: str) -> Column:
+    return F.coalesce(F.col("recorded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+
+
 def prepare_new_records(spark: SparkSession, base: str, out: str | None = None,
-                        since: str = "2026-10-01T00:00:00Z") -> DataFrame:
+                        since: str = NEW_SINCE) -> DataFrame:
     """Prepare records from ``since`` on as the earlier ones were.
 
     The preparation fitted on earlier records is saved below ``out``, read back and applied.
@@ -285,7 +292,7 @@ def prepare_new_records(spark: SparkSession, base: str, out: str | None = None,
     """
     out = out or new_job_dir(spark, "new_records")
     df = passengers(spark, base)
-    earlier = F.coalesce(F.col("recorded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    earlier = recorded_before(since)
     P.fit_preparation(df.where(earlier), PASSENGER_TARGET).save(spark, f"{out}/model")
     model = P.PreparedModel.load(spark, f"{out}/model")
     known, unknown = model.split_unknown(df.where(~earlier))
@@ -293,6 +300,13 @@ def prepare_new_records(spark: SparkSession, base: str, out: str | None = None,
     return model.transform(known, keep_unlabelled=True)
 
 
+def feature_drift(spark: SparkSession, base: str, since: str = NEW_SINCE) -> DataFrame:
+    """How far each prepared column of the passengers recorded from ``since`` on differs from before."""
+    df = passengers(spark, base)
+    names = P.prune(df, PASSENGER_TARGET).kept + [PASSENGER_TARGET]
+    return D.feature_drift(df, recorded_before(since), names)
+
+
 def select_by_variance(spark: SparkSession, base: str) -> DataFrame:
     df = churn_accounts(spark, base)
     return P.variance_selection(df, churn_numeric_features(df), 0.01)

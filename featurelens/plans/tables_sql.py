@@ -312,3 +312,62 @@ FEATURE_INFO = _C + _union(
   {f"min({c})::DOUBLE" if c in CHURN_NUMERIC + ["account_id"] else "NULL::DOUBLE"} AS min,
   {f"max({c})::DOUBLE" if c in CHURN_NUMERIC + ["account_id"] else "NULL::DOUBLE"} AS max FROM c"""
      for c in _CHURN_COLUMNS + ["churn"]])
+
+FEATURE_DRIFT = """
+WITH p AS (
+  SELECT coalesce(recorded_at < TIMESTAMPTZ '2026-10-01 00:00:00+00', false) AS past, * FROM passengers),
+cells AS (
+  SELECT past, unnest([
+    {'feature': 'passenger_id', 'x': passenger_id::DOUBLE, 's': NULL::VARCHAR},
+    {'feature': 'voyage_id', 'x': voyage_id::DOUBLE, 's': NULL},
+    {'feature': 'survived', 'x': survived::DOUBLE, 's': NULL},
+    {'feature': 'pclass', 'x': pclass::DOUBLE, 's': NULL},
+    {'feature': 'sex', 'x': NULL, 's': sex},
+    {'feature': 'age', 'x': CASE WHEN isnan(age) THEN NULL ELSE age END, 's': NULL},
+    {'feature': 'sib_sp', 'x': sib_sp::DOUBLE, 's': NULL},
+    {'feature': 'parch', 'x': parch::DOUBLE, 's': NULL},
+    {'feature': 'fare', 'x': CASE WHEN isnan(fare) THEN NULL ELSE fare END, 's': NULL},
+    {'feature': 'embarked', 'x': NULL, 's': embarked},
+    {'feature': 'boarded_at', 'x': epoch_us(boarded_at)::DOUBLE, 's': NULL},
+    {'feature': 'recorded_at', 'x': epoch_us(recorded_at)::DOUBLE, 's': NULL}]) AS c FROM p),
+counts AS (
+  SELECT c.feature AS feature, c.x AS x, c.s AS s, count(*) FILTER (past) AS a, count(*) FILTER (NOT past) AS b
+  FROM cells GROUP BY ALL),
+sides AS (
+  SELECT feature, sum(a) AS past_rows, sum(b) AS new_rows,
+         coalesce(sum(a) FILTER (x IS NOT NULL OR s IS NOT NULL), 0) AS past_values,
+         coalesce(sum(b) FILTER (x IS NOT NULL OR s IS NOT NULL), 0) AS new_values
+  FROM counts GROUP BY feature),
+gaps AS (
+  SELECT feature, x, s,
+         abs(sum(a) OVER upto / nullif(past_values, 0) - sum(b) OVER upto / nullif(new_values, 0)) AS below,
+         abs(a / nullif(past_values, 0) - b / nullif(new_values, 0)) AS here
+  FROM counts JOIN sides USING (feature) WHERE x IS NOT NULL OR s IS NOT NULL
+  WINDOW upto AS (PARTITION BY feature ORDER BY x, s)),
+distances AS (
+  SELECT feature, CASE WHEN count(x) > 0 THEN max(below) ELSE sum(here) / 2 END AS distance FROM gaps GROUP BY feature)
+SELECT feature, 100.0 * (past_rows - past_values) / nullif(past_rows, 0) AS past_missing_pct,
+       100.0 * (new_rows - new_values) / nullif(new_rows, 0) AS new_missing_pct, distance,
+       row_number() OVER (ORDER BY distance DESC NULLS LAST, feature)::INT AS rank
+FROM sides LEFT JOIN distances USING (feature)
+"""
+
+LIVE_FEATURE_RANKING = """
+WITH clean AS (
+  SELECT passenger_id, recorded_at, survived, pclass, CASE WHEN isnan(age) THEN NULL ELSE age END AS age, sib_sp, parch,
+         CASE WHEN isnan(fare) THEN NULL ELSE fare END AS fare FROM passengers),
+latest AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY recorded_at DESC NULLS LAST,
+    survived DESC NULLS LAST, pclass DESC NULLS LAST, age DESC NULLS LAST, sib_sp DESC NULLS LAST,
+    parch DESC NULLS LAST, fare DESC NULLS LAST) = 1),
+pairs AS (
+  SELECT survived::DOUBLE AS y, unnest([{'feature': 'pclass', 'x': pclass::DOUBLE}, {'feature': 'age', 'x': age},
+    {'feature': 'sib_sp', 'x': sib_sp::DOUBLE}, {'feature': 'parch', 'x': parch::DOUBLE}, {'feature': 'fare', 'x': fare}]) AS c
+  FROM latest),
+found AS (
+  SELECT c.feature AS feature, count(*) FILTER (c.x IS NOT NULL AND y IS NOT NULL) AS pair_rows, corr(y, c.x) AS r
+  FROM pairs GROUP BY 1)
+SELECT feature, pair_rows, CASE WHEN isnan(r) THEN NULL ELSE r END AS correlation,
+       row_number() OVER (ORDER BY CASE WHEN isnan(r) THEN NULL ELSE abs(r) END DESC NULLS LAST, feature)::INT AS rank
+FROM found
+"""
