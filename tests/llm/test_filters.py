@@ -123,21 +123,45 @@ def test_url_trees_extend_labels_to_similar_hosts(spark):
     assert all((r.verdict == "block") == ("casino" in r.host) for r in found)
 
 
+MIT_TEXT = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software. "
+            "The above copyright notice and this permission notice shall be included in\nall copies or substantial portions of the Software.\n\n"
+            'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.')
+BSD_TEXT = ("Copyright (c) 2020, Somebody\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+            "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright\n"
+            "   notice, this list.\n2. Redistributions in binary form must reproduce the above copyright notice.\n")
+GPL_TEXT = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+            "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+LICENCES = {
+    MIT_TEXT: ["MIT"], "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + MIT_TEXT: ["MIT"],
+    BSD_TEXT: ["BSD-2-Clause"], BSD_TEXT + "3. Neither the name of Somebody nor the names of others may be used.": ["BSD-3-Clause"],
+    GPL_TEXT: ["GPL-3.0-or-later"], GPL_TEXT.replace("Foundation, either", "Foundation; either"): ["GPL-3.0-or-later"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n": ["LGPL-2.1-only"],
+    'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': ["Apache-2.0"],
+    "Licensed under the Apache License 2.0.": ["Apache-2.0"], "Licensed under the Apache License, Version 2.0. Released under the MIT License.": ["Apache-2.0", "MIT"],
+    "This software is released under the MIT License.": ["MIT"], "(c) 2020 Acme, all rights reserved.": ["all-rights-reserved"],
+    "// SPDX-License-Identifier: MIT\nimport sys": ["MIT"], "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR Apache-2.0": ["GPL-2.0-or-later", "Apache-2.0"],
+    "It is distributed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1-only"], "Our code is available under the LGPL v2.1 or later.": ["LGPL-2.1-or-later"],
+    "This file is available under the Mozilla Public License 2.0.": ["MPL-2.0"], "The tool is released under GPL v3.": ["GPL-3.0-only"], "Released under GPLv2+.": ["GPL-2.0-or-later"],
+    "You may use it under version 2 of the GNU General Public License.": ["GPL-2.0-only"], "Dual licensed under the MIT and Apache 2.0 licenses.": ["MIT", "Apache-2.0"],
+    "Some words\nLicensed under CC BY-NC 4.0.\nmore": ["CC-BY-NC-4.0"], "License: BSD 3-Clause": ["BSD-3-Clause"],
+    "This text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+    "You may not use this file except in compliance with the License.": ["unknown"],
+    # Texts that only speak of licences, or use the same words otherwise.
+    "I have a licence to drive.": [], "Many people like the MIT license and the GPL.": [], "She studied at MIT. Version 3 of the plan was better.": [],
+    "Der Hund kommt mit.": [], "Redistribution of income was discussed.": [],
+}
+
+
 def test_licence_sentences_and_rules(spark, odd, nothing):
-    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software. "
-           "The above copyright notice and this permission notice shall be included in\nall copies or substantial portions of the Software.\n\n"
-           'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.')
-    cases = {mit: ["MIT"], "Some words\nLicensed under CC BY-NC 4.0.\nmore": ["CC-BY-NC-4.0"], "I have a licence to drive.": [],
-             "Licensed under the Apache License, Version 2.0. Released under the MIT License.": ["Apache-2.0", "MIT"],
-             "You may not use this file except in compliance with the License.": ["unknown"]}
-    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
-    assert [r.licences for r in licences.scan(docs).orderBy("doc_id").collect()] == list(cases.values())
+    docs = spark.createDataFrame(list(enumerate(LICENCES)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan(docs).collect()}
+    assert {t: found[i] for i, t in enumerate(LICENCES)} == LICENCES
     assert licences.scan(odd).count() == odd.count() and licences.scan(nothing).count() == 0
 
 
 def test_every_known_licence_sentence_has_a_trigger():
-    for forms in licences.SENTENCES.values():
-        assert all(licences.TRIGGERS.search(s.encode()) for s in forms)
+    for text in [*licences.SENTENCES.values(), *(t for t, found in LICENCES.items() if found)]:
+        assert licences.may_concern_licences(text.encode())
 
 
 def test_licences_in_some_slices_of_a_large_partition_only(spark):
