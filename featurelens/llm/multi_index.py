@@ -1,14 +1,20 @@
 """Nearest vectors by an inverted multi-index.
 
-Each vector is cut into two halves, and each half is assigned to the nearest of ``CENTRES``
-centres of its own codebook. A cell is a pair of centres. A query goes through the cells in the
-order of summed distance, taken from a heap, until they hold ``VISITED`` of all vectors (but ``AT_LEAST`` so many), and the
-vectors found are reranked by their exact cosine.
+Each vector is cut into two halves, and each half is assigned to the nearest centre of its own
+codebook, whose size grows with the table. A cell is a pair of centres. A query goes through the
+cells in the order of summed distance, taken from a heap, until they hold enough vectors, and
+the vectors found are reranked by their exact cosine.
+
+How many are enough is measured: for up to ``TRIED`` of the queries, all vectors are compared once to
+see how far their true neighbours lie along that order, and every query goes so far that the wanted
+``recall`` would have been reached. Where vectors lie in clusters that is a small and, in larger
+tables, a shrinking share; among vectors without any near neighbours it is a large one.
 
 Equal vectors are one entry with the smallest ids that a result can need, so a vector that
 repeats a million times is compared once. Large cells are cut into blocks, and queries into
 groups, so no task holds more than ``BLOCK`` entries and ``BLOCK`` queries at a time. The
-codebooks are learnt from a bounded sample (``SAMPLE``); every vector is indexed.
+codebooks are learnt from a bounded sample (``SAMPLE``); every vector is indexed. A cell is copied
+only as often as the number of queries that visit it needs.
 
 Vectors that are null, zero, or hold nulls or non-finite numbers take no part, and neither do rows
 without an id. Vectors of another length than most of the sample are left out too. Repeated rows
@@ -28,9 +34,11 @@ from pyspark.sql.window import Window
 
 from featurelens.session import ensure_importable, new_job_dir
 
-CENTRES, SAMPLE, ROUNDS = 24, 10_000, 12
-#: Share of all vectors that a query is compared with, and how many at least.
-VISITED, AT_LEAST = 0.55, 1000
+SAMPLE, ROUNDS = 10_000, 12
+#: Centres of each half: so many that a cell holds about ``PER_CELL`` vectors, between these bounds.
+FEWEST, MOST, PER_CELL = 24, 256, 64
+#: Queries that the number of visited vectors is measured on, and how many are visited at least.
+TRIED, AT_LEAST = 200, 1000
 BLOCK = 4096
 
 
@@ -49,9 +57,9 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def learn_centres(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """k-means centres of one half of the sample."""
-    centres = points[rng.choice(len(points), min(CENTRES, len(points)), replace=False)]
+def learn_centres(points: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """``n`` k-means centres of one half of the sample."""
+    centres = points[rng.choice(len(points), min(n, len(points)), replace=False)]
     for _ in range(ROUNDS):
         nearest = distances(points, centres).argmin(axis=1)
         for c in np.unique(nearest):
@@ -79,7 +87,15 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
             heapq.heappush(heap, (first[a[i + 1]] + second[b[0]], i + 1, 0))
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 5, visited: float = VISITED) -> DataFrame:
+def visits_needed(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each of ``cells``, how many vectors :func:`nearest_cells` must be asked for to reach it."""
+    order = np.argsort((first[:, None] + second[None, :]).ravel(), kind="stable")
+    before = np.empty(len(order))
+    before[order] = np.cumsum(sizes[order]) - sizes[order]
+    return before[cells] + 1
+
+
+def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.95) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other vectors of each row that ``is_query`` selects.
 
     ``vectors`` has vec_id and embedding. Ties go to the smaller vec_id.
@@ -95,7 +111,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, visited: float = VI
     dim = int(sample["dim"].mode()[0])
     half, rng = dim // 2, np.random.default_rng(0)
     known = unit(_matrix(sample.loc[sample["dim"] == dim, "embedding"]))
-    books = learn_centres(known[:, :half], rng), learn_centres(known[:, half:], rng)
+    n_centres = int(min(MOST, max(FEWEST, (rows.count() / PER_CELL) ** 0.5)))
+    books = learn_centres(known[:, :half], n_centres, rng), learn_centres(known[:, half:], n_centres, rng)
     width = len(books[1])
 
     # One entry for equal vectors: k + 1 ids are enough, since a query passes over itself only.
@@ -119,22 +136,46 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, visited: float = VI
         sizes[r["cell"]] = r["count"]
 
     asking = rows.where("asks").groupBy("embedding").agg(F.min("vec_id").alias("asker"))
+    tried = asking.orderBy(F.xxhash64("asker"), "asker").limit(TRIED).toPandas()
+    if tried.empty:
+        return spark.createDataFrame([], result)
+    points = unit(_matrix(tried["embedding"]))
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The ``k`` + 1 nearest entries of each batch for the queries tried, themselves among them."""
+        for rows in batches:
+            if len(rows):
+                cosines = points @ unit(_matrix(rows["embedding"])).T
+                best = np.argsort(-cosines, axis=1)[:, : k + 1]
+                yield pd.DataFrame({"query": np.repeat(np.arange(len(points)), best.shape[1]), "score": np.take_along_axis(cosines, best, 1).ravel(),
+                                    "cell": rows["cell"].to_numpy()[best.ravel()]})
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "cell"))
+    true = (index.select("embedding", "cell").mapInPandas(nearest, "query int, score double, cell int")
+            .withColumn("place", place).where(F.col("place").between(2, k + 1)).toPandas())
+    first, second = distances(points[:, :half], books[0]), distances(points[:, half:], books[1])
+    needed = [visits_needed(first[q], second[q], sizes, mine["cell"].to_numpy()) for q, mine in true.groupby("query")]
+    wanted = max(AT_LEAST, np.quantile(np.concatenate(needed), recall, method="higher")) if needed else AT_LEAST
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
                 points = unit(_matrix(rows["embedding"]))
                 first, second = distances(points[:, :half], books[0]), distances(points[:, half:], books[1])
-                cells = [list(nearest_cells(a, b, sizes, max(AT_LEAST, visited * sizes.sum()))) for a, b in zip(first, second)]
-                yield rows.assign(cells=cells)
-
-    asked = asking.mapInPandas(visit, "embedding array<double>, asker long, cells array<int>")
-    parts = F.array(*(F.lit(int(-(-n // BLOCK))) for n in sizes))
-    groups = max(1, -(-asking.count() // BLOCK))
-    blocks = index.select("cell", F.pmod(F.xxhash64("embedding"), F.get(parts, F.col("cell"))).cast("int").alias("part"),
-                          F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "embedding", "ids")
-    questions = (asked.withColumn("group", F.pmod(F.xxhash64("asker"), F.lit(groups)).cast("int")).withColumn("cell", F.explode("cells"))
-                 .select("cell", F.explode(F.sequence(F.lit(0), F.get(parts, F.col("cell")) - 1)).alias("part"), "group", "embedding", "asker"))
+                yield rows.assign(cells=[list(nearest_cells(a, b, sizes, wanted)) for a, b in zip(first, second)])
+
+    path = new_job_dir(spark, "index-visits")
+    asking.mapInPandas(visit, "embedding array<double>, asker long, cells array<int>").write.parquet(path)
+    asked = spark.read.parquet(path)
+    # One row per visited cell: into how many blocks its entries are cut, and into how many groups its queries.
+    visits = asked.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()
+    cuts = F.broadcast(spark.createDataFrame([(r["cell"], int(-(-sizes[r["cell"]] // BLOCK)), -(-r["count"] // BLOCK)) for r in visits],
+                                             "cell int, parts int, groups int"))
+    blocks = index.join(cuts, "cell").select("cell", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int").alias("part"),
+                                             F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "embedding", "ids")
+    questions = (asked.withColumn("cell", F.explode("cells")).join(cuts, "cell")
+                 .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                         F.pmod(F.xxhash64("asker"), F.col("groups")).cast("int").alias("group"), "embedding", "asker"))
 
     def rerank(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         """Best entries of one block for each query; as many as may be needed with all ties."""

@@ -170,6 +170,14 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert multi_index.search(vectors.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_visits_needed_are_those_of_the_walk():
+    rng = np.random.default_rng(3)
+    first, second, sizes = rng.random(7), rng.random(5), rng.integers(0, 9, 35)
+    for cell in np.flatnonzero(sizes):
+        wanted = multi_index.visits_needed(first, second, sizes, np.array([cell]))[0]
+        assert list(multi_index.nearest_cells(first, second, sizes, wanted))[-1] == cell
+
+
 def test_mixing_hits_the_target_shares(spark):
     docs = spark.createDataFrame([(i, "x" * 92, "a" if i % 10 else "b") for i in range(20_000)], "doc_id long, text string, source string")
     mixed = mixing.mix(docs, {"b": 0.5}, 0.5).cache()
