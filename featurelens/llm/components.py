@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for the round, and keeps only the edges between merged nodes. So long chains shrink by a
     constant factor too, and a node with very many edges only takes part in a minimum, which
     Spark computes before its shuffle. Rounds are checkpointed; nothing reaches the driver but
-    whether edges are left. ``component`` is one of the component's nodes.
+    whether edges are left: joins are merged, never broadcast. ``component`` is one of the component's nodes.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.where("a <> b").distinct().checkpoint()
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .select(F.col("a").alias("node"), F.least("first", own)["b"].alias("into")).checkpoint())
         merged.append(step)
         for end in ("a", "b"):
-            edges = edges.join(step, F.col(end) == F.col("node")).drop("node", end).withColumnRenamed("into", end)
+            edges = edges.join(step.hint("merge"), F.col(end) == F.col("node")).drop("node", end).withColumnRenamed("into", end)
         edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     if not merged:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -38,6 +38,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         """Nodes of the earlier round with the place that the later rounds moved them to."""
         then = later.select(F.col("node").alias("into"), F.col("into").alias("end"))
-        return earlier.join(then, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
+        return earlier.join(then.hint("merge"), "into", "left").select("node", F.coalesce("end", "into").alias("into"))
 
     return reduce(follow, reversed(merged)).select("node", F.col("into").alias("component"))

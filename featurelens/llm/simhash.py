@@ -16,6 +16,9 @@ Before that, fingerprints that cannot have a partner are set aside: within three
 the halves differs by one bit at most, so a fingerprint whose halves, exact or with one flipped
 bit, occur nowhere else has none. No link is lost by this.
 
+Joins sort and merge: every side grows with the corpus, and a broadcast would pass through the
+driver's memory.
+
 Null, empty and blank texts have fingerprint zero and link like any other. Rows without a
 doc_id have a fingerprint and no component.
 """
@@ -73,16 +76,17 @@ def _with_possible_partner(prints: DataFrame) -> DataFrame:
     flips = F.array(*(F.lit(m).cast("long") for m in [0, *(1 << i for i in range(32))]))
     asked = (halves.select("fingerprint", "side", "half", F.explode(flips).alias("flip"))
              .select("fingerprint", "side", F.col("half").bitwiseXOR(F.col("flip")).alias("half"), (F.col("flip") == 0).alias("same")))
-    return asked.join(there, ["side", "half"]).where("not same or n > 1").select("fingerprint").distinct()
+    return asked.join(there.hint("merge"), ["side", "half"]).where("not same or n > 1").select("fingerprint").distinct()
 
 
 def links(prints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within three bits of each other."""
-    masks = F.explode(F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(m in NEAR[:65]).alias("near")) for m in NEAR + FAR)))
+    # One literal array, folded when the query is planned; the first masks are the near ones.
+    masks = F.posexplode(F.split(F.lit(",".join(map(str, NEAR + FAR))), ",").cast("array<long>"))
     # Each fingerprint grows to a thousand variants, so few small partitions would hold all the work.
     spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = (_with_possible_partner(prints).repartition(spread, "fingerprint").select("fingerprint", masks.alias("m"))
-                .select(F.col("fingerprint").bitwiseXOR(F.col("m.mask")).alias("variant"), "fingerprint", "m.near"))
+    variants = (_with_possible_partner(prints).repartition(spread, "fingerprint").select("fingerprint", masks.alias("at", "mask"))
+                .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint", (F.col("at") < len(NEAR)).alias("near")))
     centre = F.min(F.when(F.col("near"), F.col("fingerprint"))).over(Window.partitionBy("variant"))
     return (variants.select("fingerprint", centre.alias("centre")).where("centre <> fingerprint")
             .where(F.bit_count(F.col("centre").bitwiseXOR(F.col("fingerprint"))) <= 3)
@@ -102,10 +106,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = spark.read.parquet(path)
     nodes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     found = connected_components(links(nodes)).withColumnRenamed("node", "fingerprint")
-    placed = nodes.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    placed = nodes.join(found.hint("merge"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(lowest, "component").select("fingerprint", "component_id")
-    return (prints.join(groups, "fingerprint", "left")
+    groups = placed.join(lowest.hint("merge"), "component").select("fingerprint", "component_id")
+    return (prints.join(groups.hint("merge"), "fingerprint", "left")
             .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 

@@ -149,6 +149,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(r["count"] for r in found) == [50, 201]
 
 
+def test_near_duplicate_joins_are_not_broadcast(spark):
+    prints = spark.range(8).withColumnRenamed("id", "fingerprint")
+    edges = spark.range(8).selectExpr("id AS a", "id + 1 AS b")
+    for frame in (simhash.links(prints), connected_components(edges)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, 16)) + rng.normal(size=(6, 16))[rng.integers(6, size=3000)] * 2
