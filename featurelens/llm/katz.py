@@ -177,9 +177,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     ensure_importable(spark)
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
+    def stored(frame: DataFrame, name: str, together: int = 1) -> DataFrame:
+        # Spark decodes thousands of rows of a row group at once, and these rows hold megabytes: keep about one chunk in each.
         path = new_job_dir(spark, name)
-        frame.write.option("compression", "zstd").parquet(path)
+        frame.write.option("compression", "zstd").option("parquet.block.row.count.limit", together).parquet(path)
         return spark.read.parquet(path)
 
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held"))
@@ -187,8 +188,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     chunks = stored(source.mapInArrow(_chunks, f"{CHUNKS}, ids array<{id_type}>"), "word-chunks")
     tokens = chunks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     few, many = 1 + tokens // (4 * BUCKET), 1 + tokens // BUCKET
-    words = stored(_count(chunks, False, few), "word-counts")
-    pairs = stored(_count(chunks, True, many), "pair-counts")
+    words = stored(_count(chunks, False, few), "word-counts", few)
+    pairs = stored(_count(chunks, True, many), "pair-counts", many)
     train_tokens, distinct, *_ = _tally(words)
     factors = discounts(_tally(pairs)[2:])
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -149,10 +150,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(r["count"] for r in found) == [50, 201]
 
 
+def test_word_counts_are_read_back_in_small_pieces(spark, odd, monkeypatch, tmp_path):
+    monkeypatch.setattr(katz, "new_job_dir", lambda _, name: str(tmp_path / name))
+    katz.score(odd.select("doc_id", "text"), F.lit(False))
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.glob("*-counts/*.parquet")]
+    assert sum(m.num_rows for m in files) > len(files)
+    assert all(m.row_group(i).num_rows == 1 for m in files for i in range(m.num_row_groups))
+
+
 def test_near_duplicate_joins_are_not_broadcast(spark):
     prints = spark.range(8).withColumnRenamed("id", "fingerprint")
     edges = spark.range(8).selectExpr("id AS a", "id + 1 AS b")
-    for frame in (simhash.links(prints), connected_components(edges)):
+    docs = spark.range(8).selectExpr("id AS doc_id", "string(id) AS text")
+    for frame in (simhash.links(prints), connected_components(edges), simhash.keep_one(docs)):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
