@@ -52,11 +52,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 
     ``trusted`` holds distinct ids of trusted documents. Both sides count every document they
     have. ``PRIOR`` counts at the corpus's own rate keep n-grams that are merely rare near 0, so a
-    good text isn't punished for words of its own. Spark broadcasts the ids only if they are few.
+    good text isn't punished for words of its own. Ids and texts are merged by a shuffle at any size:
+    the ids grow with the corpus, and a broadcast would pass through the driver's memory.
     """
     ids = trusted.select(F.col("doc_id").alias("_trusted_id"))
     one, next_one = F.xxhash64("w.a"), F.xxhash64("w.b")
-    rows = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_trusted_id"), "left")
+    rows = (docs.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("_trusted_id"), "left")
             .select(F.col("_trusted_id").isNotNull().cast("long").alias("good"), F.explode(_word_pairs(F.col("text"))).alias("w"))
             .select("good", F.explode(F.array(one, F.when(F.col("w.b").isNotNull(), F.xxhash64(one, next_one)))).alias("gram"))
             .where("gram is not null").select("good", _bucket(F.col("gram")).alias("bucket")))

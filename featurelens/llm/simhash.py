@@ -119,4 +119,4 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Rows without a doc_id all stay; rows that repeat a doc_id stay once.
     """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
