@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from featurelens.operators import views
 from featurelens.operators.scoring import correlation
 from featurelens.plans import scoring, scoring_sql
 from tests.oracle import assert_matches, duck
@@ -146,3 +150,20 @@ def test_kendall_bands_agree(spark):
         want = tau(names.index(a), names.index(b))
         assert value == pytest.approx(want, abs=1e-12)
         assert banded[(a, b)] == pytest.approx(want, abs=1e-12)
+
+
+def test_spearman_matrix_with_gaps(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"a": rng.normal(size=400), "b": rng.integers(0, 5, 400).astype(float), "c": rng.normal(size=400)})
+    rows["d"] = rows["a"] + rows["b"]
+    for i, c in enumerate("bcd"):
+        rows.loc[rng.random(400) < 0.2 * (i + 1), c] = None
+    # Read from a file, whose size Spark knows and plans by.
+    rows.to_parquet(tmp_path / "rows.parquet")
+    found = views.spearman_matrix(spark.read.parquet(str(tmp_path / "rows.parquet")), list("abcd"))
+    # Ranks are as many as values, so a broadcast of them would have to fit into one process.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*\b(v|xa|xb)#", plan)
+    for r in found.collect():
+        both = rows[[r["col_a"], r["col_b"]]].dropna().rank().to_numpy()
+        assert r["r"] == pytest.approx(np.corrcoef(both[:, 0], both[:, -1])[0, 1])
