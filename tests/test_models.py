@@ -201,3 +201,15 @@ def test_mutual_info_with_very_many_equal_values(spark):
                                      (F.xxhash64("id", F.lit(2)) % 5 < 2).cast("int").alias("y"))
     score = M.mutual_info_classification(df, ["rare"], "y").first()["mi_score"]
     assert 0 <= score < 0.005
+
+
+def test_mutual_info_when_a_radius_spans_ranges(spark):
+    """Rare classes and gaps between values, cut into ranges of a few rows, give what all rows at once give."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=500), rng.normal(50, 1, 100)])
+    y = np.where(rng.random(600) < 0.02, 2, (x + rng.normal(size=600) > 0).astype(int))
+    y[7] = 3  # a class of one row
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, y int")
+    for rows in (20, 150, 10_000):
+        got = M.mutual_info_classification(df, ["x"], "y", block_rows=rows).first()["mi_score"]
+        assert got == pytest.approx(_ross(x, y), abs=1e-6)
