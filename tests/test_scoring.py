@@ -167,3 +167,18 @@ def test_spearman_matrix_with_gaps(spark, tmp_path):
     for r in found.collect():
         both = rows[[r["col_a"], r["col_b"]]].dropna().rank().to_numpy()
         assert r["r"] == pytest.approx(np.corrcoef(both[:, 0], both[:, -1])[0, 1])
+
+
+def test_spearman_correlation_with_a_continuous_target(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"a": rng.normal(size=500), "b": rng.integers(0, 4, 500).astype(float), "flat": 1.0})
+    rows["y"] = rows["a"] + rows["b"] + rng.normal(size=500)
+    expect = {f: np.corrcoef(rows[f].rank(), rows["y"].rank())[0, 1] for f in ("a", "b")} | {"flat": 0.0}
+    df = spark.createDataFrame(rows)
+    found = correlation.spearman_correlation(df, ["a", "b", "flat"], "y")
+    # The ranks of a feature are summed where they are found, not joined to its values again.
+    assert not re.search(r"Join \[[^\]]*\bx#", found._jdf.queryExecution().executedPlan().toString())
+    assert {r["feature"]: r["spearman_corr"] for r in found.collect()} == pytest.approx(expect)
+    monkeypatch.setattr(correlation, "BROADCAST_RANKS", 10)
+    found = correlation.spearman_correlation(df, ["a", "b", "flat"], "y")
+    assert {r["feature"]: r["spearman_corr"] for r in found.collect()} == pytest.approx(expect)
