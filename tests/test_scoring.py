@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from featurelens.operators import views
+from featurelens.operators import kendall, views
 from featurelens.operators.scoring import correlation
 from featurelens.plans import scoring, scoring_sql
 from tests.oracle import assert_matches, duck
@@ -182,3 +182,13 @@ def test_spearman_correlation_with_a_continuous_target(spark, monkeypatch):
     monkeypatch.setattr(correlation, "BROADCAST_RANKS", 10)
     found = correlation.spearman_correlation(df, ["a", "b", "flat"], "y")
     assert {r["feature"]: r["spearman_corr"] for r in found.collect()} == pytest.approx(expect)
+
+
+def test_kendall_sums_only_the_bands_it_has(spark, monkeypatch):
+    monkeypatch.setattr(kendall, "ROWS_PER_BAND", 100)
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=400), rng.integers(0, 30, 400).astype(float)
+    found = kendall.kendall_pairs(spark.createDataFrame(pd.DataFrame({"pair": 0, "xa": x, "xb": y})).selectExpr("int(pair) pair", "xa", "xb"))
+    assert "_before_w17#" in (plan := found._jdf.queryExecution().toString()) and "_before_w40#" not in plan
+    dx, dy = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
+    assert found.first()["r"] == pytest.approx((dx * dy).sum() / np.sqrt((dx**2).sum() * (dy**2).sum()))
