@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from featurelens.functions.ranks import exact_quantiles
 from featurelens.operators import kendall, views
 from featurelens.operators.scoring import correlation
 from featurelens.plans import scoring, scoring_sql
@@ -192,3 +195,18 @@ def test_kendall_sums_only_the_bands_it_has(spark, monkeypatch):
     assert "_before_w17#" in (plan := found._jdf.queryExecution().toString()) and "_before_w40#" not in plan
     dx, dy = np.sign(x[:, None] - x), np.sign(y[:, None] - y)
     assert found.first()["r"] == pytest.approx((dx * dy).sum() / np.sqrt((dx**2).sum() * (dy**2).sum()))
+
+
+def test_quantiles_of_many_values_are_exact_and_write_none_of_them(spark):
+    """Made-up columns: one with all values distinct, one with few values, one with two rows."""
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    rows = spark.range(120_000).select(F.explode(F.array(
+        F.struct(F.lit("distinct").alias("k"), (F.pmod(F.col("id") * 7919, F.lit(120_000)) / 4.0).alias("v")),
+        F.struct(F.lit("few").alias("k"), (F.col("id") % 3).cast("double").alias("v")),
+        F.struct(F.when(F.col("id") < 2, "two").alias("k"), F.col("id").cast("double").alias("v")))).alias("c"))
+    before = os.listdir(kept)
+    found = exact_quantiles(rows.select("c.*").where("k IS NOT NULL"), "k", "v", [0.25, 0.5, 0.75]).collect()
+    want = {"distinct": np.arange(120_000) / 4, "few": np.arange(120_000) % 3, "two": np.arange(2)}
+    assert {r["k"]: tuple(r)[1:] for r in found} == {
+        k: tuple(np.quantile(v, [0.25, 0.5, 0.75])) for k, v in want.items()}
+    assert os.listdir(kept) == before
