@@ -89,3 +89,14 @@ def test_summary_scales_the_values_of_the_best_features(spark):
     got = H.shap_summary(long, H.shap_importance(long), ["id"], top_n=1).orderBy("id").collect()
     assert [(r.id, r.feature, r.shap) for r in got] == [(7, "a", 0.5), (8, "a", -0.5)]
     assert [r.value_scaled for r in got] == pytest.approx([0.0, 1.0])
+
+
+def test_rows_leave_python_as_flat_arrays(spark):
+    """Made-up rows; one lacks a value."""
+    df = spark.createDataFrame([(7, 0.0, 1.0, 9.0), (None, 3.0, 5.0, None)], "id long, a double, b double, c double")
+    rows = H.shap_rows(df, [_fixed_tree()], ["id"])
+    assert "MapInArrow" in rows._jdf.queryExecution().toString()
+    got = sorted(rows.collect(), key=lambda r: r["values"][0])
+    assert [(r["id"], r["features"], r["values"]) for r in got] == [
+        (7, ["a", "b", "c"], [0.0, 1.0, 9.0]), (None, ["a", "b", "c"], [3.0, 5.0, None])]
+    assert [r["base_value"] + sum(r["shap"]) for r in got] == pytest.approx([r["prediction"] for r in got])
