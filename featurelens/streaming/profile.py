@@ -11,25 +11,33 @@ from pyspark.sql import types as T
 from featurelens.functions import columns as K
 
 
+#: A backlog of files is taken in at most so many batches.
+BACKLOG_BATCHES = 8
+
+
 def record_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                   glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
 
+def files_per_batch(table: DataFrame) -> int:
+    """How many of the table's files a batch takes, so that more files do not mean ever more batches."""
+    return max(1, -(-len(table.inputFiles()) // BACKLOG_BATCHES))
+
+
 def missing_counts(stream: DataFrame) -> DataFrame:
     """Running ``(column_name, missing_count, rows)``; NaN counts as missing.
 
-    No watermark is set, so late records are always counted; the per-column totals are the
-    only state, kept in the query's checkpoint.
+    No watermark is set, so late records are always counted; one row of totals is the only
+    state, kept in the query's checkpoint.
     """
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 K.clean(f.name, f.dataType).isNull().cast("long").alias("missing"))
-        for f in stream.schema.fields]))
-    return (stream.select(cells.alias("_c")).select("_c.*")
-            .groupBy("column_name")
-            .agg(F.sum("missing").alias("missing_count"), F.count(F.lit(1)).alias("rows")))
+    fields = stream.schema.fields
+    totals = stream.groupBy().agg(F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(K.clean(f.name, f.dataType).isNull()).alias(f"m{i}") for i, f in enumerate(fields)])
+    cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("missing_count"))
+                                for i, f in enumerate(fields)]))
+    return totals.where("rows > 0").select("rows", cells.alias("_c")).select("_c.*", "rows")
 
 
 def publish_missing_profile(stream: DataFrame, out: str, checkpoint: str,

@@ -198,3 +198,10 @@ def test_stream_jobs_go_on_in_the_same_folder(spark, small, tmp_path):
             assert missing.exceptAll(tables.missing_profile(spark, base)).count() == 0
     rejected = spark.read.parquet(f"{files}/quarantine")
     assert rejected.count() == rejected.select("file_id").distinct().count() > 0
+
+
+def test_a_backlog_of_many_files_takes_few_batches(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/passengers.parquet").repartition(20).write.parquet(f"{tmp_path}/passengers.parquet")
+    for job, folder in ((jobs.streaming_missing_profile, "profile"), (jobs.live_feature_ranking, "ranking")):
+        job(spark, str(tmp_path), f"{tmp_path}/{folder}")
+        assert 1 < len(os.listdir(tmp_path / folder / folder)) <= 8
