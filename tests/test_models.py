@@ -6,8 +6,10 @@ The small tables here are made up for the tests.
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +215,17 @@ def test_mutual_info_when_a_radius_spans_ranges(spark):
     for rows in (20, 150, 10_000):
         got = M.mutual_info_classification(df, ["x"], "y", block_rows=rows).first()["mi_score"]
         assert got == pytest.approx(_ross(x, y), abs=1e-6)
+
+
+def test_a_block_does_not_compare_all_pairs_of_rows():
+    rng = np.random.default_rng(5)
+
+    def seconds(n: int) -> float:
+        block = pd.DataFrame({"feature": "a", "v": rng.normal(size=n), "y": rng.normal(size=n)})
+        start = time.process_time()
+        M._ksg_block(block, 5)
+        return time.process_time() - start
+
+    seconds(1_000)
+    # Ten times the rows: all pairs would take a hundred times as long.
+    assert seconds(40_000) < 40 * min(seconds(4_000) for _ in range(3))
