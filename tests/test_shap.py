@@ -100,3 +100,13 @@ def test_rows_leave_python_as_flat_arrays(spark):
     assert [(r["id"], r["features"], r["values"]) for r in got] == [
         (7, ["a", "b", "c"], [0.0, 1.0, 9.0]), (None, ["a", "b", "c"], [3.0, 5.0, None])]
     assert [r["base_value"] + sum(r["shap"]) for r in got] == pytest.approx([r["prediction"] for r in got])
+
+
+def test_waterfall_sorts_each_row_once(spark):
+    """Made-up row; feature c is never used."""
+    rows = H.shap_rows(spark.createDataFrame([(7, 0.0, 1.0, 9.0)], "id long, a double, b double, c double"), [_fixed_tree()], ["id"])
+    steps = H.shap_waterfall(rows, ["id"], 3)
+    assert steps._jdf.queryExecution().optimizedPlan().toString().count("sort") == 1
+    got, row = steps.orderBy("position").collect(), rows.first()
+    assert [abs(r["shap"]) for r in got] == sorted((abs(v) for v in row["shap"]), reverse=True)
+    assert got[-1]["feature"] == "c" and got[-1]["cumulative"] == pytest.approx(row["prediction"])
