@@ -77,3 +77,11 @@ def test_live_ranking_forgets_corrected_records(spark, small, tmp_path):
         part.write.mode("append").parquet(f"{base}/passengers.parquet")
         got = uploads.live_feature_ranking(spark, base, out)
     assert_matches(got, duck(small), tables_sql.LIVE_FEATURE_RANKING)
+
+
+def test_live_ranking_keeps_its_state_on_disk(spark, small, tmp_path):
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    uploads.live_feature_ranking(spark, small, str(tmp_path))
+    state = {p.suffix for p in (tmp_path / "_checkpoint" / "state").rglob("[0-9]*.*")}
+    assert ".zip" in state and ".delta" not in state
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
